@@ -8,7 +8,7 @@ from sitecast.config import Params
 from sitecast.operators import events as ev
 from sitecast.operators import features as ft
 from sitecast.operators import panel as pn
-from sitecast.sources.tables import read_table
+from sitecast.sources.tables import read_table, shared_dir
 
 INCIDENTS = "incident_events"
 
@@ -29,6 +29,7 @@ def materialize(df: DataFrame) -> DataFrame:
     later steps read: they are computed once, and a lost executor re-reads the
     checkpoint instead of recomputing the whole event cleaning.
     """
+    shared_dir(df.sparkSession)
     return df.checkpoint(eager=True)
 
 

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import tempfile
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
@@ -19,16 +20,29 @@ def read_table(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
 
 
 def shared_dir(spark: SparkSession) -> str:
-    """The cluster-wide folder named by spark.checkpoint.dir (or the context's checkpoint dir)."""
+    """The cluster-wide folder named by spark.checkpoint.dir (or the context's checkpoint dir).
+
+    A local-mode session without one (a test or a laptop run) gets a fresh
+    temporary folder; a cluster session without one is an error, because a
+    machine-local folder is not visible to the other executors.
+    """
+    sc = spark.sparkContext
     conf_dir = spark.conf.get("spark.checkpoint.dir", None)
     if conf_dir:
+        if not sc.getCheckpointDir():
+            sc.setCheckpointDir(conf_dir)
         return conf_dir.rstrip("/")
-    sc_dir = spark.sparkContext.getCheckpointDir()
+    sc_dir = sc.getCheckpointDir()
     if sc_dir:
         return sc_dir.rstrip("/")
-    raise RuntimeError(
-        "No shared folder configured: set spark.checkpoint.dir to a folder every executor can reach"
-    )
+    if not sc.master.startswith("local"):
+        raise RuntimeError(
+            "No shared folder configured: set spark.checkpoint.dir to a folder every executor can reach"
+        )
+    local = tempfile.mkdtemp(prefix="sitecast-")
+    spark.conf.set("spark.checkpoint.dir", local)
+    sc.setCheckpointDir(local)
+    return local
 
 
 def work_dir(spark: SparkSession, name: str) -> str:

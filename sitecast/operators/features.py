@@ -19,8 +19,16 @@ from sitecast.config import LOCATION_COL, Params
 from sitecast.functions.numeric import sanitize_numeric
 from sitecast.operators.panel import COUNT_COLUMNS, KEYS, PANEL_COLUMNS, RATE_COLUMNS
 
-SERIES = Window.partitionBy(LOCATION_COL).orderBy("year")
-WHOLE_SERIES = SERIES.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
+
+
+def series() -> Window:
+    """A location's rows in year order."""
+    return Window.partitionBy(LOCATION_COL).orderBy("year")
+
+
+def whole_series() -> Window:
+    """All rows of a location (same partitioning and order, full frame)."""
+    return series().rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
 
 HISTORY_COLUMNS: tuple[str, ...] = (
     "hist_mean_incidents",
@@ -152,6 +160,7 @@ def with_window_features(dense: DataFrame, params: Params = Params()) -> DataFra
     caller sanitises last.
     """
     n = F.col("incident_count")
+    SERIES, WHOLE_SERIES = series(), whole_series()
     cols: dict[str, Column] = {}
     for k in range(1, params.max_lag + 1):
         for c in COUNT_COLUMNS:

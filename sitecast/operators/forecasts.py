@@ -101,12 +101,25 @@ def write_ranked_csv(forecast: DataFrame, value_col: str, output_path: str, loca
     The global sort range-partitions the rows, so part files in name order hold
     the ranking in order; no single task has to hold the whole forecast.
     """
-    ranked(forecast, value_col, location_col).write.mode("overwrite").option("header", True).csv(output_path)
+    (
+        ranked(forecast, value_col, location_col)
+        .write.mode("overwrite")
+        .option("header", True)
+        .option("ignoreLeadingWhiteSpace", False)
+        .option("ignoreTrailingWhiteSpace", False)
+        .csv(output_path)
+    )
 
 
 def read_ranked_csv(spark: SparkSession, path: str, schema: str) -> DataFrame:
     """Read a ranked forecast back in file order (part name, then line within the part)."""
-    df = spark.read.schema(schema).option("header", True).csv(path)
+    df = (
+        spark.read.schema(schema)
+        .option("header", True)
+        .option("ignoreLeadingWhiteSpace", False)
+        .option("ignoreTrailingWhiteSpace", False)
+        .csv(path)
+    )
     names = [f.strip().split(" ")[0] for f in schema.split(",")]
     ordered = df.withColumns({"_file": F.input_file_name(), "_pos": F.monotonically_increasing_id()})
     return ordered.orderBy("_file", "_pos").select(*names)

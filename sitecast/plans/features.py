@@ -213,3 +213,17 @@ def latest_row(spark: SparkSession, tables_dir: str, params: Params = Params())
     return table.filter(F.col("year") == F.lit(years[-1])).select(
         LOCATION_COL, "year", "incident_count", "incident_count_lag1", "incident_count_lag2"
     )
+
+
+def yearly_trend_panel(raw_events: DataFrame, params: Params = Params()) -> DataFrame:
+    """For any raw event table: per location and grid year the count, last year's count,
+    the two-year trailing mean and the trend, with the feature table's zero rule."""
+    from sitecast.operators import events as ev
+    from sitecast.operators import panel as pn
+    from sitecast.plans.common import materialize
+
+    sparse = materialize(pn.sparse_panel(ev.prepare_events(raw_events, params)))
+    table = ft.build_features(pn.fill_gaps(sparse, pn.observed_years(sparse)), params)
+    return table.select(
+        LOCATION_COL, "year", "incident_count", "incident_count_lag1", "incident_rolling_avg_2y", "incident_trend"
+    )

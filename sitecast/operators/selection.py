@@ -61,12 +61,14 @@ def leakage_audit(features: DataFrame, candidates: list[str], target: str = "inc
     aggs = []
     for i, c in enumerate(candidates):
         x = F.col(c).cast("double")
-        aggs += [F.corr(x, y).alias(f"c{i}"), F.stddev_pop(x).alias(f"s{i}")]
+        aggs += [F.covar_pop(x, y).alias(f"v{i}"), F.stddev_pop(x).alias(f"s{i}")]
     aggs.append(F.stddev_pop(y).alias("sy"))
     stats = features.agg(*aggs)
     entries = []
     for i, c in enumerate(candidates):
-        corr = F.when((F.col(f"s{i}") > 0) & (F.col("sy") > 0) & ~F.isnan(F.col(f"c{i}")), F.col(f"c{i}"))
+        sx, sy = F.col(f"s{i}"), F.col("sy")
+        # Guarded: a constant side has no correlation (null), never a division error.
+        corr = F.when((sx > 0) & (sy > 0), F.try_divide(F.col(f"v{i}"), sx * sy))
         entries.append(F.struct(F.lit(c).alias("feature"), corr.alias("correlation")))
     long = stats.select(F.inline(F.array(*entries)))
     return long.select(

@@ -33,10 +33,18 @@ def _log(spark):
 
 
 def _land(df, folder, pieces):
-    """Write the log in arrival order as `pieces` files of a landing folder."""
+    """Write the log in arrival order as `pieces` Parquet files of a landing folder."""
+    import os
+
+    import pyarrow as pa
+    import pyarrow.parquet as pq
+
+    os.makedirs(folder, exist_ok=True)
     ordered = df.withColumn("_piece", F.ntile(pieces).over(Window.orderBy("ingested_at")))
     for p in range(1, pieces + 1):
-        ordered.filter(F.col("_piece") == p).drop("_piece").coalesce(1).write.parquet(f"{folder}/part{p:03d}")
+        part = ordered.filter(F.col("_piece") == p).drop("_piece").toPandas()
+        table = pa.Table.from_pandas(part, preserve_index=False)
+        pq.write_table(table, f"{folder}/part{p:03d}.parquet", coerce_timestamps="us", allow_truncated_timestamps=True)
 
 
 def _same(a, b):

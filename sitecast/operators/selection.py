@@ -36,6 +36,11 @@ def forest_importances(
         seed=params.seed,
         bootstrap=not randomized,
         featureSubsetStrategy="onethird" if randomized else "all",
+        # Larger node groups mean fewer passes per tree level; cached node ids
+        # (checkpointed every 10 levels) keep deep trees from re-walking the forest.
+        maxMemoryInMB=1024,
+        cacheNodeIds=True,
+        checkpointInterval=10,
     )
     model = forest.fit(_assembled(rows, feature_cols, target))
     return model.featureImportances.toArray().tolist()

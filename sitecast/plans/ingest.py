@@ -5,8 +5,9 @@ from __future__ import annotations
 import logging
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from sitecast.config import NA_TOKENS
+from sitecast.config import EVENT_COLUMNS, NA_TOKENS
 from sitecast.sources import csv_exports as cx
 from sitecast.sources.tables import read_table, work_dir
 
@@ -99,17 +100,24 @@ def normalize_columns(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def import_to(lines: DataFrame, output_dir: str) -> DataFrame:
-    """Import raw export lines: write the raw event table, the rejected files and the
-    quarantined lines under `output_dir` (replacing them), and return the events."""
+    """Import raw export lines under `output_dir` (replacing it) and return the events.
+
+    Writes `rejected_files` (files without a required column, with the reason) and
+    one line table, partitioned by line_status, in a single pass over the
+    lines: the kept lines are the raw event table, the others the quarantine.
+    """
     spark = lines.sparkSession
     parts = cx.import_events(lines)
     parts["rejected_files"].write.mode("overwrite").parquet(f"{output_dir}/rejected_files")
-    parts["quarantined_lines"].write.mode("overwrite").parquet(f"{output_dir}/quarantined_lines")
-    parts["events"].write.mode("overwrite").parquet(f"{output_dir}/events")
+    parts["lines"].write.mode("overwrite").partitionBy("line_status").parquet(f"{output_dir}/lines")
     rejected = spark.read.parquet(f"{output_dir}/rejected_files")
     for row in rejected.limit(100).collect():
         log.warning("rejected export file %s: %s", row["file_name"], row["reason"])
-    return spark.read.parquet(f"{output_dir}/events")
+    written = spark.read.parquet(f"{output_dir}/lines")
+    quarantined = written.filter(F.col("line_status") != "kept").count()
+    if quarantined:
+        log.warning("%d export lines quarantined for having more fields than their header", quarantined)
+    return written.filter(F.col("line_status") == "kept").select("file_name", "line_no", *EVENT_COLUMNS)
 
 
 def import_csv_exports(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -84,10 +84,12 @@ def scan_fields(lines: DataFrame, na_tokens: tuple[str, ...] = NA_TOKENS) -> Dat
 def import_events(lines: DataFrame, na_tokens: tuple[str, ...] = NA_TOKENS) -> dict[str, DataFrame]:
     """Raw CSV lines -> raw event rows under canonical names, plus the rejects.
 
-    Returns three frames:
+    Returns four frames:
       events: file_name, line_no and the five event columns of every kept data line;
       rejected_files: files whose header lacks a required column, with the reason;
-      quarantined_lines: data lines with more fields than their header.
+      quarantined_lines: data lines with more fields than their header;
+      lines: every data line of a valid file with its fields and line_status ('kept' or
+        'too_many_fields'), from which the other two line views are filtered.
     """
     heads = header_lines(lines).select(
         "file_name", F.transform("header_fields", normalize_column_name).alias("names")
@@ -110,15 +112,24 @@ def import_events(lines: DataFrame, na_tokens: tuple[str, ...] = NA_TOKENS) -> d
         .join(heads.filter(F.col("valid")), "file_name")
         .withColumn("_fields", split_fields(F.col("line")))
     )
-    too_long = F.size("_fields") > F.col("n_names")
-    quarantined = parsed.filter(too_long).select(
-        "file_name", "line_no", "line", F.size("_fields").alias("fields"), F.col("n_names").alias("header_fields")
-    )
     values = []
     for c in EVENT_COLUMNS:
         pos = F.col(f"_pos_{c}")
         values.append(
             F.when(pos > 0, field_value(F.try_element_at(F.col("_fields"), pos), na_tokens)).alias(c)
         )
-    events = parsed.filter(~too_long).select("file_name", "line_no", *values)
-    return {"events": events, "rejected_files": rejected_files, "quarantined_lines": quarantined}
+    # One pass labels every data line; kept and quarantined lines are two views of it.
+    lines_out = parsed.select(
+        "file_name",
+        "line_no",
+        F.when(F.size("_fields") > F.col("n_names"), F.lit("too_many_fields")).otherwise(F.lit("kept")).alias("line_status"),
+        *values,
+        "line",
+        F.size("_fields").alias("fields"),
+        F.col("n_names").alias("header_fields"),
+    )
+    events = lines_out.filter(F.col("line_status") == "kept").select("file_name", "line_no", *EVENT_COLUMNS)
+    quarantined = lines_out.filter(F.col("line_status") != "kept").select(
+        "file_name", "line_no", "line", "fields", "header_fields"
+    )
+    return {"events": events, "rejected_files": rejected_files, "quarantined_lines": quarantined, "lines": lines_out}

@@ -92,7 +92,7 @@ def _features_sql(columns: str) -> str:
 
 
 COUNT_LAGS_SQL = _features_sql(
-    ", ".join(f"{c}_lag{k}" for k in (1, 2, 3) for c in COUNT_COLUMNS)
+    ", ".join(f"{c}_lag{k}" for c in COUNT_COLUMNS for k in (1, 2, 3))
 )
 RATE_LAGS_SQL = _features_sql("injury_rate_lag1, damage_rate_lag1, collision_rate_lag1")
 TRAILING_MEANS_SQL = _features_sql("incident_rolling_avg_2y, incident_rolling_avg_3y")
@@ -128,7 +128,7 @@ def build_features(spark: SparkSession, tables_dir: str, params: Params = Params
 
 def count_lags(spark: SparkSession, tables_dir: str, params: Params = Params()) -> DataFrame:
     """Counts 1..max_lag rows earlier in each location's series (0 when missing)."""
-    cols = [f"{c}_lag{k}" for k in range(1, params.max_lag + 1) for c in COUNT_COLUMNS]
+    cols = [f"{c}_lag{k}" for c in COUNT_COLUMNS for k in range(1, params.max_lag + 1)]
     return _project(spark, tables_dir, cols, params)
 
 

@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from sitecast.config import FORECAST_TIERS, LOCATION_COL
 from sitecast.functions.numeric import count_from_score
+from sitecast.operators.joins import join_small
 
 FORECAST_KEYS: tuple[str, ...] = ("run_id", LOCATION_COL, "target_year")
 
@@ -30,7 +31,7 @@ def predict_counts(issued: DataFrame, runs: DataFrame) -> DataFrame:
     the run's log flag (e^score - 1 when the run fitted ln(1 + count))."""
     latest = latest_restatements(issued)
     flags = runs.select("run_id", "log_target")
-    return latest.join(flags, "run_id", "left").select(
+    return join_small(latest, flags, "run_id", "left").select(
         *FORECAST_KEYS,
         "forecast_id",
         "score",

@@ -1,0 +1,21 @@
+"""Joins with a small side whose size is checked before it is broadcast."""
+
+from __future__ import annotations
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+# Rows a dimension side may have to be copied to every task of the other side.
+BROADCAST_ROW_LIMIT = 1_000_000
+
+
+def join_small(
+    big: DataFrame, small: DataFrame, on: str | list[str], how: str = "inner", max_rows: int = BROADCAST_ROW_LIMIT
+) -> DataFrame:
+    """Join `small` to `big`, broadcasting `small` only when a count proves it has at
+    most `max_rows` rows. Beyond that the join is a shuffle join, where adaptive
+    execution can still split a skewed key. `small` should be cheap to count
+    (a small table or a checkpointed result), since it is evaluated for the check.
+    """
+    rows = small.count()
+    return big.join(F.broadcast(small) if rows <= max_rows else small, on, how)

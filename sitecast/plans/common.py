@@ -8,7 +8,7 @@ from sitecast.config import Params
 from sitecast.operators import events as ev
 from sitecast.operators import features as ft
 from sitecast.operators import panel as pn
-from sitecast.sources.tables import read_table, shared_dir
+from sitecast.sources.tables import materialize, read_table
 
 INCIDENTS = "incident_events"
 
@@ -22,17 +22,6 @@ def clean_events(spark: SparkSession, tables_dir: str, params: Params = Params()
     return ev.prepare_events(raw_incidents(spark, tables_dir), params)
 
 
-def materialize(df: DataFrame) -> DataFrame:
-    """Write `df` to the shared checkpoint folder and cut its lineage.
-
-    Used for small intermediate tables (panels, feature tables) that several
-    later steps read: they are computed once, and a lost executor re-reads the
-    checkpoint instead of recomputing the whole event cleaning.
-    """
-    shared_dir(df.sparkSession)
-    return df.checkpoint(eager=True)
-
-
 def sparse_panel(spark: SparkSession, tables_dir: str, params: Params = Params()) -> DataFrame:
     return pn.sparse_panel(clean_events(spark, tables_dir, params))
 

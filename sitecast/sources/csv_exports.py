@@ -13,6 +13,8 @@ from pyspark.sql import functions as F
 
 from sitecast.config import EVENT_COLUMNS, NA_TOKENS, REQUIRED_COLUMNS
 from sitecast.functions.text import normalize_column_name, null_na_tokens, strip_bom
+from sitecast.operators.joins import join_small
+from sitecast.sources.tables import materialize
 
 # A comma followed by an even number of double quotes up to the end of the line
 # lies outside any quoted field.
@@ -64,11 +66,12 @@ def header_names(lines: DataFrame) -> DataFrame:
 def scan_fields(lines: DataFrame, na_tokens: tuple[str, ...] = NA_TOKENS) -> DataFrame:
     """One row per field of every non-blank data line, with the header name at its position.
 
-    The per-file header row is joined to the lines before exploding; Spark
-    broadcasts it when it is small and otherwise splits a hot file's partition
-    (adaptive skew-join handling).
+    The per-file header rows (one per file) are computed once and joined to the
+    lines before exploding: broadcast when their count is small enough, so a file
+    holding most lines never funnels through one task; otherwise a shuffle join.
     """
-    joined = data_lines(lines).join(header_lines(lines), "file_name", "left")
+    heads = materialize(header_lines(lines))
+    joined = join_small(data_lines(lines), heads, "file_name", "left")
     exploded = joined.select(
         "file_name", "line_no", "header_fields", F.posexplode(split_fields(F.col("line"))).alias("pos", "raw")
     )
@@ -102,15 +105,15 @@ def import_events(lines: DataFrame, na_tokens: tuple[str, ...] = NA_TOKENS) -> d
     valid = F.col(f"_pos_{REQUIRED_COLUMNS[0]}") > 0
     for c in REQUIRED_COLUMNS[1:]:
         valid = valid & (F.col(f"_pos_{c}") > 0)
-    heads = heads.withColumn("valid", valid).withColumn(
-        "reason", F.when(~F.col("valid"), F.concat(F.lit("missing required column(s): "), missing))
+    heads = materialize(
+        heads.withColumn("valid", valid).withColumn(
+            "reason", F.when(~F.col("valid"), F.concat(F.lit("missing required column(s): "), missing))
+        )
     )
     rejected_files = heads.filter(~F.col("valid")).select("file_name", "reason")
 
-    parsed = (
-        data_lines(lines)
-        .join(heads.filter(F.col("valid")), "file_name")
-        .withColumn("_fields", split_fields(F.col("line")))
+    parsed = join_small(data_lines(lines), heads.filter(F.col("valid")), "file_name").withColumn(
+        "_fields", split_fields(F.col("line"))
     )
     values = []
     for c in EVENT_COLUMNS:

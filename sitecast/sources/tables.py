@@ -49,3 +49,14 @@ def work_dir(spark: SparkSession, name: str) -> str:
     """A fresh folder under the shared folder for tables a job writes; unique per call,
     so a job never replaces output it did not make in this run."""
     return f"{shared_dir(spark)}/sitecast/{name}-{uuid.uuid4().hex[:12]}"
+
+
+def materialize(df: DataFrame) -> DataFrame:
+    """Write `df` to the shared checkpoint folder and cut its lineage.
+
+    Used for small intermediate tables (panels, feature tables, per-file headers)
+    that several later steps read: they are computed once, and a lost executor
+    re-reads the checkpoint instead of recomputing the work behind it.
+    """
+    shared_dir(df.sparkSession)
+    return df.checkpoint(eager=True)

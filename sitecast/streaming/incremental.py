@@ -19,6 +19,7 @@ from pyspark.sql.utils import AnalysisException
 from sitecast.config import EVENT_COLUMNS, LOCATION_COL
 from sitecast.operators import events as ev
 from sitecast.operators import panel as pn
+from sitecast.sources.tables import materialize
 
 COUNT_COLUMNS = ["incident_count", "injury_count", "damage_count", "collision_count"]
 
@@ -72,7 +73,7 @@ def merge_counts(spark: SparkSession, delta: DataFrame, counts_path: str, batch_
     batch touched, the old incident count (null for a new key) and the merged counts.
     """
     delta = delta.select(LOCATION_COL, "year", *[F.col(c).alias(f"_d_{c}") for c in COUNT_COLUMNS])
-    delta = delta.checkpoint(eager=True)
+    delta = materialize(delta)
     years = [r["year"] for r in delta.select("year").distinct().collect()]
     existing = _read_or_none(spark, counts_path)
     if existing is not None and years:
@@ -101,7 +102,8 @@ def merge_counts(spark: SparkSession, delta: DataFrame, counts_path: str, batch_
             for c in COUNT_COLUMNS
         ],
         F.col("_d_incident_count").isNotNull().alias("_touched"),
-    ).checkpoint(eager=True)
+    )
+    merged = materialize(merged)
     (
         merged.select(LOCATION_COL, "year", *COUNT_COLUMNS, F.lit(batch_id).cast("bigint").alias("last_batch"))
         .write.mode("overwrite")
@@ -123,7 +125,7 @@ def apply_batch(
     """Clean a batch of raw rows, store its unseen events, and fold them into the
     counts table when one is kept. Returns the changed count rows (or None)."""
     clean = distinct_clean(raw)
-    fresh = unseen_events(spark, clean, events_path, batch_id).checkpoint(eager=True)
+    fresh = materialize(unseen_events(spark, clean, events_path, batch_id))
     store_events(fresh, events_path, batch_id)
     if counts_path is None:
         return None

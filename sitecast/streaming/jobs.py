@@ -6,10 +6,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from sitecast.operators import events as ev
-from sitecast.operators import panel as pn
 from sitecast.plans.cleaning import CLEAN_EVENTS_SQL
-from sitecast.sources.tables import read_table, table_path, work_dir
+from sitecast.sources.tables import materialize, read_table, work_dir
 from sitecast.streaming import incremental as inc
 
 UPSERT_CUTOFF = "2025-01-01 00:00:00"
@@ -64,7 +62,7 @@ def start_clean_events_stream(
     events_path, counts_path = f"{output_dir}/events", f"{output_dir}/counts"
 
     def each_batch(batch: DataFrame, batch_id: int) -> None:
-        batch = batch.checkpoint(eager=True)
+        batch = materialize(batch)
         inc.quarantine(batch, f"{output_dir}/quarantine", batch_id)
         inc.apply_batch(batch.sparkSession, batch, batch_id, events_path, counts_path if keep_counts else None)
 

@@ -266,3 +266,56 @@ def history_stats(sparse: DataFrame) -> DataFrame:
         *[F.avg(r).alias(f"hist_avg_{r}") for r in RATE_COLUMNS],
     )
     return stats.withColumn("cv", F.col("hist_std_incidents") / (F.col("hist_mean_incidents") + F.lit(1.0)))
+
+
+# ---- past-only variant -------------------------------------------------------------------
+
+# Features that describe the row's own year (they see the target year's events).
+SAME_YEAR_COLUMNS: tuple[str, ...] = (
+    "injury_count", "damage_count", "collision_count", "peak_month", "peak_day",
+    "q1_count", "q2_count", "q3_count", "q4_count", "injury_rate", "damage_rate", "collision_rate",
+    "incident_trend", "trend_acceleration", "yoy_pct_change", "weighted_trend", "trend_magnitude", "trend_x_lag1",
+    "peak_quarter_count", "seasonal_variance", "h1_proportion", "h2_proportion", "q4_proportion",
+    "trend_positive_flag", "trend_negative_flag",
+)
+
+
+def past_only_features(table: DataFrame) -> DataFrame:
+    """A feature table in which every feature of year y uses only earlier years.
+
+    Same-year features take their value from the previous row of the series, and
+    history statistics (and what is derived from them) cover only the observed
+    years before the current one. Keys, target and the already backward-looking
+    lag features are unchanged. Runs as one more window over the location
+    partitioning of the input, then sanitises.
+    """
+    n = F.col("incident_count")
+    w = series()
+    before = w.rowsBetween(Window.unboundedPreceding, -1)
+    observed = n > 0
+    cols: dict[str, Column] = {c: F.lag(c, 1).over(w) for c in SAME_YEAR_COLUMNS}
+    cols.update(
+        {
+            "hist_mean_incidents": F.avg(F.when(observed, n)).over(before),
+            "hist_std_incidents": F.coalesce(F.stddev_samp(F.when(observed, n)).over(before), F.lit(0.0)),
+            "hist_total_incidents": F.sum(F.when(observed, n)).over(before),
+            "hist_max_incidents": F.max(F.when(observed, n)).over(before),
+            "hist_min_incidents": F.min(F.when(observed, n)).over(before),
+        }
+    )
+    for r in RATE_COLUMNS:
+        cols[f"hist_avg_{r}"] = F.avg(F.when(observed, F.col(r))).over(before)
+    shifted = table.withColumns(cols)
+    lag1 = F.col("incident_count_lag1")
+    mean, max_ = F.col("hist_mean_incidents"), F.col("hist_max_incidents")
+    derived = shifted.withColumns(
+        {
+            "cv": F.col("hist_std_incidents") / (mean + F.lit(1.0)),
+            "lag1_x_mean": lag1_x_mean(lag1, mean),
+            "lag1_to_mean_ratio": lag1_to_mean_ratio(lag1, mean),
+            "lag1_to_max_ratio": lag1_to_max_ratio(lag1, max_),
+            "high_volume_flag": high_volume_flag(lag1, mean),
+            "low_volume_flag": low_volume_flag(lag1, mean),
+        }
+    )
+    return sanitize_numeric(derived.select(*table.columns))

@@ -354,3 +354,65 @@ def approx_location_count(spark: SparkSession, tables_dir: str, params: Params =
     the clean table, so no dedup shuffle is needed."""
     kept = _kept(spark, tables_dir, params)
     return kept.agg(F.approx_count_distinct(LOCATION_COL, rsd=0.01).cast("bigint").alias("locations"))
+
+
+def arrival_delay_profile(spark: SparkSession, tables_dir: str, params: Params = Params()) -> DataFrame:
+    """How quickly clean events arrive, per delivering feed and incident year.
+
+    An event's arrival is the first time any copy of it was ingested (repeats and
+    re-sent copies do not count again); its feed is the top folder of the file
+    that delivered that first copy. Per (feed, year): events, the share that
+    arrived within 3 and within 30 days of the incident date, the share later
+    than 30 days, and the median and maximum delay in days. Tells how long a
+    year must settle before its counts are complete enough to train on.
+    """
+    raw = ev.normalize_columns(raw_incidents(spark, tables_dir))
+    keyed = ev.with_key_status(raw, params)
+    cols = [F.col("parsed_date").alias(DATE_COL), F.col(LOCATION_COL)]
+    for c in CATEGORY_COLUMNS:
+        cols.append(F.coalesce(ev._string_or_null(raw, c, params), F.lit("Unknown")).alias(c))
+    kept = keyed.filter(~F.col("missing_date") & ~F.col("missing_location")).select(
+        *cols, "ingested_at", "source_file"
+    )
+    first = kept.groupBy(*EVENT_COLUMNS).agg(
+        F.min("ingested_at").alias("arrived_at"),
+        F.min_by("source_file", F.struct("ingested_at", "source_file")).alias("first_file"),
+    )
+    delay = F.datediff(F.to_date("arrived_at"), F.col(DATE_COL))
+    per_event = first.select(
+        F.substring_index("first_file", "/", 1).alias("feed"), F.year(DATE_COL).alias("year"), delay.alias("delay_days")
+    )
+    d = F.col("delay_days")
+    return per_event.groupBy("feed", "year").agg(
+        F.count(F.lit(1)).alias("events"),
+        F.avg(F.when(d <= 3, 1.0).otherwise(0.0)).alias("share_within_3d"),
+        F.avg(F.when(d <= 30, 1.0).otherwise(0.0)).alias("share_within_30d"),
+        F.avg(F.when(d > 30, 1.0).otherwise(0.0)).alias("share_after_30d"),
+        F.median(d).alias("median_delay_days"),
+        F.max(d).alias("max_delay_days"),
+    )
+
+
+ARRIVAL_DELAYS_SQL = f"""
+WITH k AS ({KEY_STATUS_SQL}), kept AS (
+  SELECT CAST(try_strptime(g_date, '%Y/%m/%d') AS DATE) AS d, location_name,
+    COALESCE(CASE WHEN injury_type_name IN ({_NA_SQL}) THEN NULL ELSE injury_type_name END, 'Unknown') AS i,
+    COALESCE(CASE WHEN vehicle_damage_name IN ({_NA_SQL}) THEN NULL ELSE vehicle_damage_name END, 'Unknown') AS v,
+    COALESCE(CASE WHEN vehicle_collision_type_name IN ({_NA_SQL}) THEN NULL ELSE vehicle_collision_type_name END, 'Unknown') AS c,
+    ingested_at, source_file
+  FROM k WHERE NOT (missing_date OR missing_location)
+), first AS (
+  SELECT d, MIN(ingested_at) AS arrived_at, arg_min(source_file, (ingested_at, source_file)) AS first_file
+  FROM kept GROUP BY d, location_name, i, v, c
+), e AS (
+  SELECT split_part(first_file, '/', 1) AS feed, CAST(year(d) AS INT) AS year,
+    CAST(CAST(arrived_at AS DATE) - d AS INT) AS delay_days
+  FROM first
+)
+SELECT feed, year, COUNT(*) AS events,
+  AVG(CASE WHEN delay_days <= 3 THEN 1.0 ELSE 0.0 END) AS share_within_3d,
+  AVG(CASE WHEN delay_days <= 30 THEN 1.0 ELSE 0.0 END) AS share_within_30d,
+  AVG(CASE WHEN delay_days > 30 THEN 1.0 ELSE 0.0 END) AS share_after_30d,
+  MEDIAN(delay_days) AS median_delay_days, MAX(delay_days) AS max_delay_days
+FROM e GROUP BY feed, year
+"""

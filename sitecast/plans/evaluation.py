@@ -288,3 +288,27 @@ def trailing_mean_backtest(spark: SparkSession, tables_dir: str, params: Params
         F.bround(F.col("incident_rolling_avg_2y"), 0).cast("bigint").alias("predicted"),
     )
     return mt.all_metrics(pairs)
+
+
+def forecast_bias_by_location(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per location, across every evaluated published forecast: how many, the mean
+    signed error (actual - predicted; positive means under-forecast), the mean
+    absolute error and the share of over-forecasts. Finds sites that runs keep
+    getting wrong in the same direction."""
+    pairs = forecast_pairs(spark, tables_dir)
+    e = (F.col("actual") - F.col("predicted")).cast("double")
+    return pairs.groupBy(LOCATION_COL).agg(
+        F.count(F.lit(1)).alias("forecasts"),
+        F.avg(e).alias("mean_error"),
+        F.avg(F.abs(e)).alias("mae"),
+        F.avg(F.when(e < 0, 1.0).otherwise(0.0)).alias("share_over_forecast"),
+    )
+
+
+LOCATION_BIAS_SQL = f"""
+WITH p AS ({FORECAST_PAIRS_SQL})
+SELECT location_name, COUNT(*) AS forecasts, AVG(CAST(actual AS DOUBLE) - predicted) AS mean_error,
+  AVG(abs(CAST(actual AS DOUBLE) - predicted)) AS mae,
+  AVG(CASE WHEN actual < predicted THEN 1.0 ELSE 0.0 END) AS share_over_forecast
+FROM p GROUP BY location_name
+"""

@@ -227,3 +227,9 @@ def yearly_trend_panel(raw_events: DataFrame, params: Params = Params()) -> Data
     return table.select(
         LOCATION_COL, "year", "incident_count", "incident_count_lag1", "incident_rolling_avg_2y", "incident_trend"
     )
+
+
+def past_only(spark: SparkSession, tables_dir: str, params: Params = Params()) -> DataFrame:
+    """The feature table with every feature of a year built from earlier years only,
+    for leakage-free training and honest accuracy estimates."""
+    return ft.past_only_features(feature_table(spark, tables_dir, params))

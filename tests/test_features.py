@@ -112,3 +112,19 @@ def test_history_stats_match_feature_table(spark):
     stats = {r.location_name: r for r in ft.history_stats(sparse).collect()}
     assert stats["A"].hist_total_incidents == 20 and stats["A"].hist_max_incidents == 14
     assert stats["B"].cv == 0.0
+
+
+def test_past_only_features_ignore_the_current_year(spark):
+    from sitecast.operators.features import past_only_features
+
+    base = [("A", 2020, 4), ("A", 2021, 6), ("A", 2022, 2), ("B", 2020, 1), ("B", 2022, 3)]
+    changed = [("A", 2020, 4), ("A", 2021, 6), ("A", 2022, 9), ("B", 2020, 1), ("B", 2022, 1)]
+    a = {(r.location_name, r.year): r.asDict() for r in past_only_features(_features(spark, base)).collect()}
+    b = {(r.location_name, r.year): r.asDict() for r in past_only_features(_features(spark, changed)).collect()}
+    assert a.keys() == b.keys()
+    for key in a:
+        if key[1] == 2022:
+            diff = {k for k in a[key] if a[key][k] != b[key][k]}
+            assert diff == {"incident_count"}, (key, diff)
+    row = a[("A", 2022)]
+    assert row["incident_trend"] == 2 and row["hist_mean_incidents"] == 5.0 and row["q1_count"] == 6

@@ -24,6 +24,7 @@ CASES = [
     (cleaning.counts_by_location, cleaning.EVENTS_PER_LOCATION_SQL),
     (cleaning.counts_by_year, cleaning.EVENTS_PER_YEAR_SQL),
     (cleaning.dataset_profile, cleaning.CLEAN_PROFILE_SQL),
+    (cleaning.arrival_delay_profile, cleaning.ARRIVAL_DELAYS_SQL),
     (ingest.scan_csv, ingest.CSV_FIELDS_SQL),
     (ingest.normalize_columns, ingest.HEADER_NAMES_SQL),
     (ingest.import_csv_exports, ingest.IMPORTED_EVENTS_SQL),
@@ -46,6 +47,7 @@ CASES = [
     (evaluation.forecast_tiers, evaluation.RUN_FORECAST_TIERS_SQL),
     (evaluation.write_forecast_csv, evaluation.RUN_112_FORECAST_SQL),
     (evaluation.trailing_mean_backtest, evaluation.TRAILING_MEAN_BACKTEST_SQL),
+    (evaluation.forecast_bias_by_location, evaluation.LOCATION_BIAS_SQL),
     (modeling.warmup_filter, modeling.WARMUP_ROWS_SQL),
     (modeling.log_target, modeling.LOG_LABEL_SQL),
     (modeling.leakage_audit, modeling.TARGET_CORRELATION_SQL),

@@ -127,10 +127,12 @@ def read_ranked_csv(spark: SparkSession, path: str, schema: str) -> DataFrame:
 
 
 def top_importances(importances: DataFrame, k: int = 10, group_col: str = "run_id") -> DataFrame:
-    """Per group the k most important features, ties by name; rank 1..k."""
+    """Per group the k most important features, ties by name; rank 1..k. Repeated
+    (group, feature) rows are copies and count once."""
     w = Window.partitionBy(group_col).orderBy(F.desc("importance"), F.asc("feature"))
     return (
-        importances.withColumn("rank", F.row_number().over(w))
+        importances.dropDuplicates([group_col, "feature"])
+        .withColumn("rank", F.row_number().over(w))
         .filter(F.col("rank") <= k)
         .select(group_col, F.col("rank").cast("int"), "feature", "importance")
     )

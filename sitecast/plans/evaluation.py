@@ -117,7 +117,8 @@ FROM runs, tiers
 
 TOP_RUN_FEATURES_SQL = """
 SELECT run_id, CAST(rank AS INT) AS rank, feature, importance FROM (
-  SELECT *, ROW_NUMBER() OVER (PARTITION BY run_id ORDER BY importance DESC, feature) AS rank FROM feature_importances
+  SELECT *, ROW_NUMBER() OVER (PARTITION BY run_id ORDER BY importance DESC, feature) AS rank
+  FROM (SELECT DISTINCT * FROM feature_importances)
 ) WHERE rank <= 10
 """
 

@@ -26,7 +26,7 @@ _UNQUOTE = (
 
 CSV_HEADERS_SQL = f"""
 SELECT file_name, regexp_extract_all(',' || regexp_replace(line, '^\\x{{FEFF}}', ''), '{_FIELDS_RE}', 1) AS hf
-FROM csv_exports WHERE line_no = 1
+FROM (SELECT DISTINCT * FROM csv_exports) WHERE line_no = 1
 """
 
 HEADER_NAMES_SQL = f"""
@@ -44,7 +44,7 @@ FROM n
 CSV_FIELDS_SQL = f"""
 WITH h AS ({CSV_HEADERS_SQL}), d AS (
   SELECT file_name, line_no, regexp_extract_all(',' || line, '{_FIELDS_RE}', 1) AS fs
-  FROM csv_exports WHERE line_no > 1 AND line <> ''
+  FROM (SELECT DISTINCT * FROM csv_exports) WHERE line_no > 1 AND line <> ''
 ), u AS (
   SELECT d.file_name, d.line_no, h.hf, CAST(generate_subscripts(fs, 1) AS INT) AS field_no, UNNEST(fs) AS f
   FROM d LEFT JOIN h USING (file_name)

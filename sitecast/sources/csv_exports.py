@@ -38,6 +38,11 @@ def field_value(field: Column, na_tokens: tuple[str, ...] = NA_TOKENS) -> Column
     return null_na_tokens(unquote(field), na_tokens)
 
 
+def unique_lines(lines: DataFrame) -> DataFrame:
+    """One row per (file_name, line_no): repeated deliveries of a line are exact copies."""
+    return lines.select("file_name", "line_no", "line").dropDuplicates(["file_name", "line_no"])
+
+
 def header_lines(lines: DataFrame) -> DataFrame:
     """(file_name, header_fields): line 1 of each file without a byte-order mark, split."""
     return lines.filter(F.col("line_no") == 1).select(
@@ -52,7 +57,7 @@ def data_lines(lines: DataFrame) -> DataFrame:
 
 def header_names(lines: DataFrame) -> DataFrame:
     """One row per header field: file_name, field_no, raw_name, column_name, is_required."""
-    heads = header_lines(lines).select("file_name", F.posexplode("header_fields").alias("pos", "raw_name"))
+    heads = header_lines(unique_lines(lines)).select("file_name", F.posexplode("header_fields").alias("pos", "raw_name"))
     column_name = normalize_column_name(F.col("raw_name"))
     return heads.select(
         "file_name",
@@ -70,6 +75,7 @@ def scan_fields(lines: DataFrame, na_tokens: tuple[str, ...] = NA_TOKENS) -> Dat
     lines before exploding: broadcast when their count is small enough, so a file
     holding most lines never funnels through one task; otherwise a shuffle join.
     """
+    lines = unique_lines(lines)
     heads = materialize(header_lines(lines))
     joined = join_small(data_lines(lines), heads, "file_name", "left")
     exploded = joined.select(
@@ -94,6 +100,7 @@ def import_events(lines: DataFrame, na_tokens: tuple[str, ...] = NA_TOKENS) -> d
       lines: every data line of a valid file with its fields and line_status ('kept' or
         'too_many_fields'), from which the other two line views are filtered.
     """
+    lines = unique_lines(lines)
     heads = header_lines(lines).select(
         "file_name", F.transform("header_fields", normalize_column_name).alias("names")
     )

@@ -150,3 +150,14 @@ def test_csv_import_rejects_and_quarantines(spark):
     assert events == [(2, "2024/01/01", "A", "No injury", None), (3, "2024/01/02", "B", None, None)]
     assert [r.file_name for r in parts["rejected_files"].collect()] == ["site.csv"]
     assert [(r.file_name, r.line_no) for r in parts["quarantined_lines"].collect()] == [("good.csv", 4)]
+
+
+def test_repeated_export_lines_count_once(spark):
+    lines = spark.createDataFrame(
+        [("f.csv", 1, "g_date,location_name"), ("f.csv", 1, "g_date,location_name"),
+         ("f.csv", 2, "2024/01/01,A"), ("f.csv", 2, "2024/01/01,A")],
+        "file_name string, line_no bigint, line string",
+    )
+    assert cx.scan_fields(lines).count() == 2
+    assert cx.header_names(lines).count() == 2
+    assert cx.import_events(lines)["events"].count() == 1

@@ -36,9 +36,8 @@ def forest_importances(
         seed=params.seed,
         bootstrap=not randomized,
         featureSubsetStrategy="onethird" if randomized else "all",
-        # Larger node groups mean fewer passes per tree level; cached node ids
-        # (checkpointed every 10 levels) keep deep trees from re-walking the forest.
-        maxMemoryInMB=1024,
+        # Cached node ids (checkpointed every 10 levels) keep deep trees from
+        # re-walking the forest for every row at every level.
         cacheNodeIds=True,
         checkpointInterval=10,
     )

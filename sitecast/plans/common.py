@@ -14,7 +14,7 @@ INCIDENTS = "incident_events"
 
 
 def raw_incidents(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return read_table(spark, tables_dir, INCIDENTS)
+    return read_table(spark, tables_dir, INCIDENTS, spread_rows=True)
 
 
 def clean_events(spark: SparkSession, tables_dir: str, params: Params = Params()) -> DataFrame:

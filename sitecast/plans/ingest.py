@@ -86,7 +86,7 @@ FROM per_line WHERE n_fields <= n_names
 
 
 def _lines(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return read_table(spark, tables_dir, "csv_exports").select("file_name", "line_no", "line")
+    return read_table(spark, tables_dir, "csv_exports", spread_rows=True).select("file_name", "line_no", "line")
 
 
 def scan_csv(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -13,10 +13,35 @@ def table_path(tables_dir: str, name: str) -> str:
     return f"{tables_dir.rstrip('/')}/{name}.parquet"
 
 
-def read_table(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
+def read_table(spark: SparkSession, tables_dir: str, name: str, spread_rows: bool = False) -> DataFrame:
     """Read one Parquet table. Nothing is materialised: Catalyst prunes columns and
-    pushes filters into the scan of whatever the caller selects."""
-    return spark.read.parquet(table_path(tables_dir, name))
+    pushes filters into the scan of whatever the caller selects.
+
+    spread_rows: for large tables with per-row work ahead (parsing, cleaning),
+    make sure that work runs on every core (see spread).
+    """
+    df = spark.read.parquet(table_path(tables_dir, name))
+    return spread(df) if spread_rows else df
+
+
+def spread(df: DataFrame) -> DataFrame:
+    """Spread the rows over the cluster's cores when the scan yields fewer partitions
+    than cores (a file stored as one large row group cannot be split).
+
+    A table stored as many files or row groups already scans in parallel and is
+    returned unchanged, with column pruning and filter pushdown into the scan.
+    Otherwise the rows are redistributed round-robin and written as one Parquet
+    file per core under the shared folder, so that per-row parsing downstream
+    runs on every core instead of in the one scan task (a filter would otherwise
+    be pushed below a plain redistribution); the copy keeps pruning and pushdown.
+    """
+    spark = df.sparkSession
+    cores = spark.sparkContext.defaultParallelism
+    if df.rdd.getNumPartitions() >= cores:
+        return df
+    path = work_dir(spark, "spread")
+    df.repartition(cores).write.parquet(path)
+    return spark.read.parquet(path)
 
 
 def shared_dir(spark: SparkSession) -> str:

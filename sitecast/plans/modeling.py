@@ -350,19 +350,18 @@ def evaluation_report(spark: SparkSession, tables_dir: str, params: Params = Par
         )
     )
     out = work_dir(spark, "evaluation")
-    metrics = mt.all_metrics(pairs)
-    metrics.write.mode("overwrite").parquet(f"{out}/metrics")
-    per_all = pairs.withColumn("_all", F.lit(1))
-    summary = metrics.select("R2").first()
+    mt.all_metrics(pairs).write.mode("overwrite").parquet(f"{out}/metrics")
+    metrics = spark.read.parquet(f"{out}/metrics")
+    r2 = metrics.select("R2").first()["R2"]
     axis_max = pairs.agg(F.max(F.greatest("actual", "predicted"))).first()[0]
-    pairs.withColumns({"axis_max": F.lit(axis_max).cast("bigint"), "r2": F.lit(summary["R2"]).cast("double")}).write.mode(
-        "overwrite"
-    ).parquet(f"{out}/actual_vs_predicted")
-    pairs.withColumn("residual", F.col("actual") - F.col("predicted")).write.mode("overwrite").parquet(f"{out}/residuals")
-    res = per_all.withColumn("residual", F.col("actual") - F.col("predicted"))
-    mt.residual_histogram(res, ["_all"]).drop("_all").write.mode("overwrite").parquet(f"{out}/residual_histogram")
+    chart = pairs.withColumns({"axis_max": F.lit(axis_max).cast("bigint"), "r2": F.lit(r2).cast("double")})
+    chart.write.mode("overwrite").parquet(f"{out}/actual_vs_predicted")
+    residuals = pairs.withColumn("residual", F.col("actual") - F.col("predicted"))
+    residuals.write.mode("overwrite").parquet(f"{out}/residuals")
+    histogram = mt.residual_histogram(residuals.withColumn("_all", F.lit(1)), ["_all"]).drop("_all")
+    histogram.write.mode("overwrite").parquet(f"{out}/residual_histogram")
     md.model_importance(model).filter(F.col("rank") <= 15).write.mode("overwrite").parquet(f"{out}/top_importances")
-    return spark.read.parquet(f"{out}/metrics")
+    return metrics
 
 
 def walk_forward_backtest(spark: SparkSession, tables_dir: str, params: Params = Params()) -> DataFrame:

@@ -161,3 +161,19 @@ def test_repeated_export_lines_count_once(spark):
     assert cx.scan_fields(lines).count() == 2
     assert cx.header_names(lines).count() == 2
     assert cx.import_events(lines)["events"].count() == 1
+
+
+def test_csv_file_reader_feeds_cleaning(spark, scratch):
+    from sitecast.sources.csv_files import read_incident_csv
+
+    # Made-up export with the dirty rows above, written as a real CSV file.
+    text = "\ufeff G Date ,Location Name,Injury Type Name,Vehicle Damage Name,Vehicle Collision Type Name\n"
+    for row in DIRTY:
+        text += ",".join("" if v is None else (f'"{v}"' if "," in v else v) for v in row) + "\n"
+    path = f"{scratch}/export.csv"
+    with open(path, "w", encoding="utf-8") as fh:
+        fh.write(text)
+    raw = read_incident_csv(spark, path)
+    assert raw.columns == list(ev.EVENT_COLUMNS)
+    assert raw.filter("location_name is null").count() == 2
+    assert ev.prepare_events(raw).count() == 3

@@ -137,8 +137,12 @@ def _selection(spark: SparkSession, tables_dir: str, params: Params) -> tuple[li
         table, _ = feature_table(spark, tables_dir, params)
         rows = md.warmup_rows(table)
         names = ft.candidate_features(table)
-        rf = sel.forest_importances(rows, names, params, randomized=False)
-        et = sel.forest_importances(rows, names, params, randomized=True)
+        # The two forests are independent Spark jobs; fitting them side by side keeps
+        # the cluster busy while each waits on its per-level driver work.
+        with ThreadPoolExecutor(max_workers=2) as pool:
+            rf_job = pool.submit(sel.forest_importances, rows, names, params, False)
+            et_job = pool.submit(sel.forest_importances, rows, names, params, True)
+            rf, et = rf_job.result(), et_job.result()
         return names, rf, et
 
     return _cached(_key(spark, tables_dir, params, "selection"), build)

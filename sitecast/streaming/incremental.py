@@ -39,14 +39,17 @@ def distinct_clean(raw: DataFrame, params=None) -> DataFrame:
 def unseen_events(spark: SparkSession, clean: DataFrame, events_path: str, batch_id: int) -> DataFrame:
     """Events of `clean` not already stored by an earlier batch.
 
-    The join keys include the year, the partition column of the store, so Spark
-    prunes the store to the years present in the batch (dynamic partition pruning).
+    Only the store's partitions for the years present in the batch are read (the
+    list of years is bounded by the calendar), so a batch of recent arrivals
+    compares against a few years of the store, not all of it. `clean` should be
+    materialised, since its years are read first.
     """
     stored = _read_or_none(spark, events_path)
     if stored is None:
         return clean
-    earlier = stored.filter(F.col("batch_id") < F.lit(batch_id)).select("year", *EVENT_COLUMNS)
-    return clean.join(earlier, ["year", *EVENT_COLUMNS], "left_anti")
+    years = [r["year"] for r in clean.select("year").distinct().collect()]
+    earlier = stored.filter((F.col("batch_id") < F.lit(batch_id)) & F.col("year").isin(years))
+    return clean.join(earlier.select("year", *EVENT_COLUMNS), ["year", *EVENT_COLUMNS], "left_anti")
 
 
 def store_events(new_events: DataFrame, events_path: str, batch_id: int) -> None:
@@ -124,7 +127,7 @@ def apply_batch(
 ) -> DataFrame | None:
     """Clean a batch of raw rows, store its unseen events, and fold them into the
     counts table when one is kept. Returns the changed count rows (or None)."""
-    clean = distinct_clean(raw)
+    clean = materialize(distinct_clean(raw))
     fresh = materialize(unseen_events(spark, clean, events_path, batch_id))
     store_events(fresh, events_path, batch_id)
     if counts_path is None:

@@ -51,8 +51,11 @@ def all_metrics(
         F.coalesce(F.lit(100.0) * F.avg(F.when(d > 0, ae / d)), F.lit(0.0)).alias("sMAPE"),
         F.avg("_a").alias("_mean_actual"),
     )
+    means = stats.select(*keys, "_mean_actual")
+    # Without groups the means table is exactly one row: broadcast it rather than
+    # shuffling every pair onto the single join key.
     baseline = (
-        df.join(stats.select(*keys, "_mean_actual"), keys)
+        df.join(F.broadcast(means) if not group_cols else means, keys)
         .groupBy(*keys)
         .agg(F.avg(F.abs(F.col("_a") - F.col("_mean_actual"))).alias("Baseline_MAE"))
     )
@@ -83,12 +86,18 @@ def approx_median_ae(
     )
 
 
-def residual_histogram(residuals: DataFrame, group_cols: list[str], residual: str = "residual", bins: int = 30) -> DataFrame:
-    """Counts of residuals in `bins` equal-width bins per group, empty bins included.
+def residual_histogram(
+    residuals: DataFrame, group_cols: list[str] | tuple[str, ...] = (), residual: str = "residual", bins: int = 30
+) -> DataFrame:
+    """Counts of residuals in `bins` equal-width bins per group (or overall), empty bins included.
 
     The range is the group's min..max residual (widened by 0.5 each way when
     constant); the maximum falls in the last bin.
     """
+    if not group_cols:
+        overall = residual_histogram(residuals.withColumn(_ONE, F.lit(0)), [_ONE], residual, bins)
+        return overall.drop(_ONE)
+    group_cols = list(group_cols)
     r = F.col(residual).cast("double")
     bounds = residuals.groupBy(*group_cols).agg(F.min(r).alias("_lo0"), F.max(r).alias("_hi0"))
     bounds = bounds.select(
@@ -96,8 +105,9 @@ def residual_histogram(residuals: DataFrame, group_cols: list[str], residual: st
         F.when(F.col("_lo0") == F.col("_hi0"), F.col("_lo0") - 0.5).otherwise(F.col("_lo0")).alias("_lo"),
         F.when(F.col("_lo0") == F.col("_hi0"), F.col("_hi0") + 0.5).otherwise(F.col("_hi0")).alias("_hi"),
     )
+    one_group = group_cols == [_ONE]
     binned = (
-        residuals.join(bounds, group_cols)
+        residuals.join(F.broadcast(bounds) if one_group else bounds, group_cols)
         .select(
             *group_cols,
             F.least(

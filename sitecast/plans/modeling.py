@@ -362,7 +362,7 @@ def evaluation_report(spark: SparkSession, tables_dir: str, params: Params = Par
     chart.write.mode("overwrite").parquet(f"{out}/actual_vs_predicted")
     residuals = pairs.withColumn("residual", F.col("actual") - F.col("predicted"))
     residuals.write.mode("overwrite").parquet(f"{out}/residuals")
-    histogram = mt.residual_histogram(residuals.withColumn("_all", F.lit(1)), ["_all"]).drop("_all")
+    histogram = mt.residual_histogram(residuals)
     histogram.write.mode("overwrite").parquet(f"{out}/residual_histogram")
     md.model_importance(model).filter(F.col("rank") <= 15).write.mode("overwrite").parquet(f"{out}/top_importances")
     return metrics

@@ -82,7 +82,7 @@ FORECAST_TIERS: tuple[tuple[int, str, int | None, int | None], ...] = (
 
 @dataclass(frozen=True)
 class Params:
-    """Tunable settings of the forecasting job; defaults follow the published model."""
+    """Tunable settings of the forecasting job (model sizes, lag depth, names and tokens)."""
 
     max_lag: int = 3
     n_features: int = 20

@@ -1,6 +1,6 @@
 """Cleaning of the raw incident log into the clean event table.
 
-Order matters and follows the published job: NA tokens become null, the date
+Order matters: NA tokens become null, the date
 is parsed, rows without a date or location are dropped, missing categories are
 filled with 'Unknown', and only then are exact repeats collapsed, so a null and
 an 'Unknown' category merge. Calendar parts and 0/1 flags are added last.

@@ -118,9 +118,12 @@ def test_summary_and_tiers(spark):
 
 
 def test_ranked_csv_round_trip(spark, scratch):
-    df = spark.createDataFrame([("b", 5), ("a", 5), ("c", 9), ("d", 0)], "Location string, Predicted_Incidents_2026 long")
+    # Made-up names with a comma, a quote and surrounding spaces.
+    df = spark.createDataFrame(
+        [("b", 5), ("a", 5), ('c, "east"', 9), (" d ", 0)], "Location string, Predicted_Incidents_2026 long"
+    )
     path = f"{scratch}/out"
     fc.write_ranked_csv(df, "Predicted_Incidents_2026", path)
     fc.write_ranked_csv(df, "Predicted_Incidents_2026", path)
     back = fc.read_ranked_csv(spark, path, "Location string, Predicted_Incidents_2026 bigint").collect()
-    assert [(r.Location, r.Predicted_Incidents_2026) for r in back] == [("c", 9), ("a", 5), ("b", 5), ("d", 0)]
+    assert [(r.Location, r.Predicted_Incidents_2026) for r in back] == [('c, "east"', 9), ("a", 5), ("b", 5), (" d ", 0)]

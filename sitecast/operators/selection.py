@@ -59,24 +59,24 @@ def selection_table(
 
 
 def leakage_audit(features: DataFrame, candidates: list[str], target: str = "incident_count", threshold: float = 0.99) -> DataFrame:
-    """Pearson correlation of every candidate with the target in one aggregate pass;
-    null when either side is constant; leaky when |correlation| >= threshold."""
-    y = F.col(target).cast("double")
-    aggs = []
-    for i, c in enumerate(candidates):
-        x = F.col(c).cast("double")
-        aggs += [F.covar_pop(x, y).alias(f"v{i}"), F.stddev_pop(x).alias(f"s{i}")]
-    aggs.append(F.stddev_pop(y).alias("sy"))
-    stats = features.agg(*aggs)
-    entries = []
-    for i, c in enumerate(candidates):
-        sx, sy = F.col(f"s{i}"), F.col("sy")
-        # Guarded: a constant side has no correlation (null), never a division error.
-        corr = F.when((sx > 0) & (sy > 0), F.try_divide(F.col(f"v{i}"), sx * sy))
-        entries.append(F.struct(F.lit(c).alias("feature"), corr.alias("correlation")))
-    long = stats.select(F.inline(F.array(*entries)))
-    return long.select(
+    """Pearson correlation of every candidate with the target; null when either side
+    is constant; leaky when |correlation| >= threshold.
+
+    The table is unpivoted to (feature, value, target) rows and aggregated per
+    feature, which keeps each aggregate small and code-generated however many
+    candidates there are, and spreads the work over the features.
+    """
+    wide = features.select(
+        F.col(target).cast("double").alias("_y"), *[F.col(c).cast("double").alias(c) for c in candidates]
+    )
+    long = wide.unpivot("_y", list(candidates), "feature", "_x")
+    stats = long.groupBy("feature").agg(
+        F.covar_pop("_x", "_y").alias("_cov"), F.stddev_pop("_x").alias("_sx"), F.stddev_pop("_y").alias("_sy")
+    )
+    # Guarded: a constant side has no correlation (null), never a division error.
+    corr = F.when((F.col("_sx") > 0) & (F.col("_sy") > 0), F.try_divide(F.col("_cov"), F.col("_sx") * F.col("_sy")))
+    return stats.select(
         "feature",
-        "correlation",
-        F.coalesce(F.abs(F.col("correlation")) >= F.lit(threshold), F.lit(False)).alias("leaky"),
+        corr.alias("correlation"),
+        F.coalesce(F.abs(corr) >= F.lit(threshold), F.lit(False)).alias("leaky"),
     )

@@ -6,6 +6,7 @@ import tempfile
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 
 def table_path(tables_dir: str, name: str) -> str:
@@ -30,7 +31,7 @@ def spread(df: DataFrame) -> DataFrame:
 
     A table stored as many files or row groups already scans in parallel and is
     returned unchanged, with column pruning and filter pushdown into the scan.
-    Otherwise the rows are redistributed round-robin and written as one Parquet
+    Otherwise the rows are redistributed evenly and written as one Parquet
     file per core under the shared folder, so that per-row parsing downstream
     runs on every core instead of in the one scan task (a filter would otherwise
     be pushed below a plain redistribution); the copy keeps pruning and pushdown.
@@ -40,7 +41,10 @@ def spread(df: DataFrame) -> DataFrame:
     if df.rdd.getNumPartitions() >= cores:
         return df
     path = work_dir(spark, "spread")
-    df.repartition(cores).write.parquet(path)
+    # Rows are dealt out by their position in the scan: even partitions however
+    # many identical rows there are, the same assignment if a task is re-run, and
+    # no sort of the whole input first (as a round-robin repartition would do).
+    df.repartition(cores, F.monotonically_increasing_id()).write.parquet(path)
     return spark.read.parquet(path)
 
 

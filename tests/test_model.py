@@ -90,3 +90,13 @@ def test_leakage_audit_flags_copies_of_target(spark, planted):
     assert got["copy"][1] is True and abs(got["copy"][0] - 1.0) < 1e-9
     assert got["constant"] == (None, False)
     assert got["noise"][1] is False
+
+
+def test_fits_are_repeatable(spark, planted):
+    data = md.with_label(md.temporal_split(planted), True)
+    train, test = data.filter("split = 'train'"), data.filter("split = 'test'")
+    first = md.score(md.fit_gbt(train, FEATURES, SMALL), test).select("location_name", F.col(md.RAW_COL).alias("a"))
+    second = md.score(md.fit_gbt(train.repartition(3), FEATURES, SMALL), test).select(
+        "location_name", F.col(md.RAW_COL).alias("b")
+    )
+    assert first.join(second, "location_name").filter("a <> b").count() == 0

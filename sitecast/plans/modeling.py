@@ -377,7 +377,11 @@ def walk_forward_backtest(spark: SparkSession, tables_dir: str, params: Params =
 
     def one(test_year: int) -> DataFrame:
         data = md.with_label(md.temporal_split(table, test_year), params.log_target)
-        model = md.fit_gbt(data.filter(F.col("split") == "train"), cols, params)
+        if test_year == years[-1]:
+            # Same rows and features as the default model: share that fit.
+            model = default_model(spark, tables_dir, params)
+        else:
+            model = md.fit_gbt(data.filter(F.col("split") == "train"), cols, params)
         scored = md.score(model, data.filter(F.col("split") == "test"))
         pairs = materialize(
             scored.select(F.col("incident_count").alias("actual"), F.col(md.COUNT_COL).alias("predicted"))

@@ -368,16 +368,16 @@ def evaluation_report(spark: SparkSession, tables_dir: str, params: Params = Par
     return metrics
 
 
-def walk_forward_backtest(spark: SparkSession, tables_dir: str, params: Params = Params()) -> DataFrame:
-    """Re-fit on the years before each test year (third-smallest to latest) and score that
-    year; one row of metrics per test year. The fits run concurrently as separate jobs."""
-    table, years = feature_table(spark, tables_dir, params)
-    test_years = years[2:]
+def _walk_forward(
+    spark: SparkSession, tables_dir: str, params: Params, table: DataFrame, years: list[int], share_default: bool
+) -> DataFrame:
+    """Metrics per test year (third-smallest to latest) of a model refitted on the years
+    before it with the default feature list. The fits run concurrently as separate jobs."""
     cols = [c for c in params.default_features if c in table.columns]
 
     def one(test_year: int) -> DataFrame:
         data = md.with_label(md.temporal_split(table, test_year), params.log_target)
-        if test_year == years[-1]:
+        if share_default and test_year == years[-1]:
             # Same rows and features as the default model: share that fit.
             model = default_model(spark, tables_dir, params)
         else:
@@ -389,13 +389,28 @@ def walk_forward_backtest(spark: SparkSession, tables_dir: str, params: Params =
         return mt.all_metrics(pairs).select(F.lit(test_year).cast("int").alias("test_year"), "*")
 
     with ThreadPoolExecutor(max_workers=4) as pool:
-        parts = list(pool.map(one, test_years))
+        parts = list(pool.map(one, years[2:]))
     result = parts[0]
     for p in parts[1:]:
         result = result.unionByName(p)
     return result
 
 
+def walk_forward_backtest(spark: SparkSession, tables_dir: str, params: Params = Params()) -> DataFrame:
+    """Re-fit on the years before each test year (third-smallest to latest) and score that
+    year; one row of metrics per test year."""
+    table, years = feature_table(spark, tables_dir, params)
+    return _walk_forward(spark, tables_dir, params, table, years, share_default=True)
+
+
+def past_only_backtest(spark: SparkSession, tables_dir: str, params: Params = Params()) -> DataFrame:
+    """The walk-forward back-test on the past-only feature table: every feature of a test
+    year is built from earlier years only, so the metrics estimate real forecast accuracy."""
+    table, years = feature_table(spark, tables_dir, params)
+    past = materialize(ft.past_only_features(table))
+    return _walk_forward(spark, tables_dir, params, past, years, share_default=False)
+
+
 def run_end_to_end(spark: SparkSession, tables_dir: str, params: Params = Params()) -> DataFrame:
     """Preparation, features, selection, training, model save, evaluation and forecast in
     one call; returns a one-row summary of every result."""

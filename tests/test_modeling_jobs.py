@@ -59,3 +59,13 @@ def test_walk_forward_fixed_parts(spark, tables):
         actual = [r.incident_count for r in table.filter(F.col("year") == year).select("incident_count").collect()]
         mean = sum(actual) / len(actual)
         assert math.isclose(row.Baseline_MAE, sum(abs(a - mean) for a in actual) / len(actual))
+
+
+def test_past_only_backtest_fixed_parts(spark, tables):
+    table, years = modeling.feature_table(spark, tables, SMALL)
+    honest = {r.test_year: r for r in modeling.past_only_backtest(spark, tables, SMALL).collect()}
+    leaky = {r.test_year: r for r in modeling.walk_forward_backtest(spark, tables, SMALL).collect()}
+    assert sorted(honest) == sorted(leaky) == years[2:]
+    for year in honest:
+        assert honest[year].pairs == leaky[year].pairs
+        assert math.isclose(honest[year].Baseline_MAE, leaky[year].Baseline_MAE)

@@ -117,7 +117,13 @@ def import_events(lines: DataFrame, na_tokens: tuple[str, ...] = NA_TOKENS) -> d
             "reason", F.when(~F.col("valid"), F.concat(F.lit("missing required column(s): "), missing))
         )
     )
-    rejected_files = heads.filter(~F.col("valid")).select("file_name", "reason")
+    headerless = (
+        lines.select("file_name")
+        .distinct()
+        .join(heads.select("file_name"), "file_name", "left_anti")
+        .select("file_name", F.lit("no header line").alias("reason"))
+    )
+    rejected_files = heads.filter(~F.col("valid")).select("file_name", "reason").unionByName(headerless)
 
     parsed = join_small(data_lines(lines), heads.filter(F.col("valid")), "file_name").withColumn(
         "_fields", split_fields(F.col("line"))

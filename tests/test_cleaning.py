@@ -141,6 +141,7 @@ def test_csv_import_rejects_and_quarantines(spark):
             ("good.csv", 4, "C,2024/01/03,x,too many"),
             ("site.csv", 1, "g_date,site"),
             ("site.csv", 2, "2024/01/01,A"),
+            ("headless.csv", 2, "2024/01/01,A"),
         ],
         "file_name string, line_no bigint, line string",
     )
@@ -148,7 +149,8 @@ def test_csv_import_rejects_and_quarantines(spark):
     events = sorted((r.line_no, r.g_date, r.location_name, r.injury_type_name, r.vehicle_damage_name)
                     for r in parts["events"].collect())
     assert events == [(2, "2024/01/01", "A", "No injury", None), (3, "2024/01/02", "B", None, None)]
-    assert [r.file_name for r in parts["rejected_files"].collect()] == ["site.csv"]
+    rejected = {r.file_name: r.reason for r in parts["rejected_files"].collect()}
+    assert rejected == {"site.csv": "missing required column(s): location_name", "headless.csv": "no header line"}
     assert [(r.file_name, r.line_no) for r in parts["quarantined_lines"].collect()] == [("good.csv", 4)]
 
 

@@ -96,15 +96,21 @@ def ranked(forecast: DataFrame, value_col: str, location_col: str = "Location")
     return forecast.orderBy(F.desc(value_col), F.asc(location_col))
 
 
-def write_ranked_csv(forecast: DataFrame, value_col: str, output_path: str, location_col: str = "Location") -> None:
+def write_ranked_csv(
+    forecast: DataFrame, value_col: str, output_path: str, location_col: str = "Location", single_file: bool = False
+) -> None:
     """Write the ranked forecast as CSV part files with a header, replacing `output_path`.
 
     The global sort range-partitions the rows, so part files in name order hold
     the ranking in order; no single task has to hold the whole forecast.
+    single_file=True writes one part (through one task) for consumers that want a
+    single file; use it only for forecasts of modest size.
     """
+    rows = ranked(forecast, value_col, location_col)
+    if single_file:
+        rows = rows.coalesce(1)
     (
-        ranked(forecast, value_col, location_col)
-        .write.mode("overwrite")
+        rows.write.mode("overwrite")
         .option("header", True)
         .option("escape", '"')
         .option("ignoreLeadingWhiteSpace", False)

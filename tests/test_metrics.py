@@ -127,3 +127,14 @@ def test_ranked_csv_round_trip(spark, scratch):
     fc.write_ranked_csv(df, "Predicted_Incidents_2026", path)
     back = fc.read_ranked_csv(spark, path, "Location string, Predicted_Incidents_2026 bigint").collect()
     assert [(r.Location, r.Predicted_Incidents_2026) for r in back] == [('c, "east"', 9), ("a", 5), ("b", 5), (" d ", 0)]
+
+
+def test_ranked_csv_single_file(spark, scratch):
+    import os
+
+    df = spark.createDataFrame([(f"L{i:03d}", i % 7) for i in range(50)], "Location string, Predicted_Incidents_2026 long")
+    path = f"{scratch}/one"
+    fc.write_ranked_csv(df, "Predicted_Incidents_2026", path, single_file=True)
+    assert len([f for f in os.listdir(path) if f.endswith(".csv")]) == 1
+    back = [(r.Predicted_Incidents_2026, r.Location) for r in fc.read_ranked_csv(spark, path, "Location string, Predicted_Incidents_2026 bigint").collect()]
+    assert back == sorted(back, key=lambda t: (-t[0], t[1]))

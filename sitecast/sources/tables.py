@@ -25,12 +25,22 @@ def read_table(spark: SparkSession, tables_dir: str, name: str, spread_rows: boo
     return spread(df) if spread_rows else df
 
 
+# Below this input size one task parses faster than a copy can be made.
+SPREAD_MIN_BYTES = 4 * 1024 * 1024
+
+
+def _estimated_bytes(df: DataFrame) -> int:
+    """Catalyst's size estimate of the plan (for a plain scan, the files' size)."""
+    return int(df._jdf.queryExecution().optimizedPlan().stats().sizeInBytes())
+
+
 def spread(df: DataFrame) -> DataFrame:
     """Spread the rows over the cluster's cores when the scan yields fewer partitions
     than cores (a file stored as one large row group cannot be split).
 
     A table stored as many files or row groups already scans in parallel and is
-    returned unchanged, with column pruning and filter pushdown into the scan.
+    returned unchanged, with column pruning and filter pushdown into the scan; so is
+    an input too small for the copy to pay off.
     Otherwise the rows are redistributed evenly and written as one Parquet
     file per core under the shared folder, so that per-row parsing downstream
     runs on every core instead of in the one scan task (a filter would otherwise
@@ -38,7 +48,7 @@ def spread(df: DataFrame) -> DataFrame:
     """
     spark = df.sparkSession
     cores = spark.sparkContext.defaultParallelism
-    if df.rdd.getNumPartitions() >= cores:
+    if df.rdd.getNumPartitions() >= cores or _estimated_bytes(df) < SPREAD_MIN_BYTES:
         return df
     path = work_dir(spark, "spread")
     # Rows are dealt out by their position in the scan: even partitions however

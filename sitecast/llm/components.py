@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import numpy as np
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -54,3 +55,24 @@ def _checksum(stars: DataFrame) -> tuple:
     """Row count and an order-free hash of the table, to tell whether a pass changed it."""
     mixed = F.xxhash64("low", "high")
     return tuple(stars.agg(F.count("*"), F.sum(F.shiftright(mixed, 20)), F.bit_xor(mixed)).first())
+
+
+def spanning_links(a: np.ndarray, b: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """As few links as connect what the given ones connect: every id with the smallest of its group.
+
+    For links found within one task, before they leave it.
+    """
+    ids, ends = np.unique(np.concatenate((a, b)), return_inverse=True)
+    left, right = ends[: len(a)], ends[len(a) :]
+    root = np.arange(len(ids))
+    while True:
+        low = np.minimum(root[left], root[right])
+        new = root.copy()
+        np.minimum.at(new, root[left], low)
+        np.minimum.at(new, root[right], low)
+        new = new[new]
+        if (new == root).all():
+            break
+        root = new
+    rest = root != np.arange(len(ids))
+    return ids[rest], ids[root[rest]]

@@ -15,7 +15,7 @@ import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from sitecast.llm.components import connected_components
+from sitecast.llm.components import connected_components, spanning_links
 from sitecast.llm.storage import stored
 
 
@@ -225,7 +225,7 @@ def _compare(distinct: DataFrame, index: MultiIndex, params: IndexParams) -> Dat
         ids = np.concatenate((guest, resident))
         links = np.concatenate((residents["copies"].to_numpy()[r], guests["copies"].to_numpy()[g]))
         sums = pd.Series(links).groupby(ids).sum()
-        joined = _forest(guest, resident)
+        joined = spanning_links(guest, resident)
         return pd.DataFrame(
             {
                 "id": np.concatenate((sums.index.to_numpy(np.int64), joined[0])),
@@ -235,21 +235,3 @@ def _compare(distinct: DataFrame, index: MultiIndex, params: IndexParams) -> Dat
         )
 
     return meeting.groupBy("label", "cell", "v", "r").applyInPandas(compared, "id long, other long, links long")
-
-
-def _forest(a: np.ndarray, b: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """As few links as connect what the given ones connect: every id with the smallest of its group."""
-    ids, ends = np.unique(np.concatenate((a, b)), return_inverse=True)
-    left, right = ends[: len(a)], ends[len(a) :]
-    root = np.arange(len(ids))
-    while True:
-        low = np.minimum(root[left], root[right])
-        new = root.copy()
-        np.minimum.at(new, root[left], low)
-        np.minimum.at(new, root[right], low)
-        new = new[new]
-        if (new == root).all():
-            break
-        root = new
-    rest = root != np.arange(len(ids))
-    return ids[rest], ids[root[rest]]

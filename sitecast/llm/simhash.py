@@ -10,13 +10,13 @@ import xxhash
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from sitecast.llm.components import connected_components
+from sitecast.llm.components import connected_components, spanning_links
 from sitecast.llm.storage import stored
 
 HASH_SEED = 42
 SEGMENT_BITS = 32  # two segments: of two differing bits, at most one falls into one of them
-# Index entries under one key that are still compared pair by pair; fuller keys go the other exact way.
-PAIRWISE_LIMIT = 8
+PAIRWISE_LIMIT = 8  # fingerprints under one key whose pairs are joined; those of fuller keys are compared in blocks
+BLOCK = 512
 
 
 def fingerprint(text: str | None, shingle_words: int = 3) -> int:
@@ -62,10 +62,10 @@ def near_links(prints: DataFrame) -> DataFrame:
     A fingerprint is cut into two halves. Two bits of difference leave at least one
     half with at most one, so both fingerprints share a variant of that half with one
     bit blanked: each half is indexed under its 32 variants, equal variants are joined
-    and the pairs verified by their number of differing bits. Keys shared by many
-    fingerprints (large groups of near copies) are not paired. Their fingerprints are
-    indexed whole with two bits blanked; at most four can share such a key and all of
-    them lie within two bits, so their links need no pairing and none is lost.
+    and the pairs verified by their number of differing bits. Under a key shared by many
+    fingerprints (large groups of near copies) the pairs are not written out: its
+    fingerprints are dealt into blocks, a task compares two blocks at a time, and only
+    as many links leave it as connect what it found.
     """
     position = F.explode(F.sequence(F.lit(0), F.lit(2 * SEGMENT_BITS - 1)))
     half = F.expr(f"shiftrightunsigned(print, CASE WHEN at >= {SEGMENT_BITS} THEN {SEGMENT_BITS} ELSE 0 END)")
@@ -85,22 +85,22 @@ def near_links(prints: DataFrame) -> DataFrame:
         .select("left", "right")
     )
 
-    crowded = shared.filter(F.col("n") > PAIRWISE_LIMIT).select("print", "id").distinct()
-    blanked = (
-        crowded.withColumn("i", F.explode(F.sequence(F.lit(0), F.lit(62))))
-        .withColumn("j", F.explode(F.sequence(F.col("i") + 1, F.lit(63))))
-        .withColumn("rest", F.expr("print & ~shiftleft(1L, i) & ~shiftleft(1L, j)"))
-        .withColumn("corner", F.expr("getbit(print, i) * 2 + getbit(print, j)"))
+    block = F.pmod(F.xxhash64("id"), F.col("blocks"))
+    crowded = (
+        shared.filter(F.col("n") > PAIRWISE_LIMIT)
+        .withColumn("blocks", F.ceil(F.col("n") / BLOCK))
+        .select("key", "print", "id", block.alias("own"), F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)).alias("other"))
+        .select("key", "print", "id", F.least("own", "other").alias("a"), F.greatest("own", "other").alias("b"))
     )
-    corners = [F.min(F.when(F.col("corner") == c, F.col("id"))).alias(f"c{c}") for c in range(4)]
-    groups = blanked.groupBy("i", "j", "rest").agg(*corners)
-    least = F.least("c0", "c1", "c2", "c3")
-    stars = (
-        groups.select(least.alias("left"), F.explode(F.array("c0", "c1", "c2", "c3")).alias("right"))
-        .filter("left < right")
-        .distinct()
-    )
-    return pairs.unionByName(stars)
+    return pairs.unionByName(crowded.groupBy("key", "a", "b").applyInPandas(_compared, "left long, right long"))
+
+
+def _compared(group: pd.DataFrame) -> pd.DataFrame:
+    """Links that connect the fingerprints of one task that lie within two bits."""
+    prints, ids = group["print"].to_numpy(np.int64).view(np.uint64), group["id"].to_numpy()
+    a, b = np.nonzero(np.bitwise_count(prints[:, None] ^ prints[None, :]) <= 2)
+    high, low = spanning_links(ids[a], ids[b])
+    return pd.DataFrame({"left": low, "right": high})
 
 
 def near_duplicates(

@@ -75,56 +75,44 @@ def _ending(state: str, repair: Repair) -> tuple[float, tuple[str, ...]]:
     return repair.insert * len(missing), missing
 
 
-def best_moves(roles: list[str | None], entry: str, leave: str | None, repair: Repair) -> list[Move]:
-    """Cheapest moves through `roles` from state `entry`; to state `leave`, or to a legal end if it is None."""
+def _forward(roles: list[str | None], entry: dict[str, float], repair: Repair) -> tuple[list[dict], dict[str, float]]:
+    """For every turn and role it can get, the cheapest way there; and the costs after the last turn.
+
+    Of equally cheap ways the first in the order of states and moves is kept.
+    """
     options = {(s, r): moves(s, r, repair) for s in STATES for r in set(roles)}
-    costs, back = {entry: 0.0}, []
+    costs, steps = entry, []
     for role in roles:
         reached: dict[str, tuple[float, str, Move]] = {}
-        for state, cost in costs.items():
-            for move in options[state, role]:
-                if cost + move.cost < reached.get(move.role, (NEVER,))[0]:
-                    reached[move.role] = (cost + move.cost, state, move)
-        back.append(reached)
+        for state in STATES:
+            if state in costs:
+                for move in options[state, role]:
+                    cost = costs[state] + move.cost
+                    if cost < reached.get(move.role, (NEVER,))[0]:
+                        reached[move.role] = (cost, state, move)
+        steps.append(reached)
         costs = {s: r[0] for s, r in reached.items()}
-    state = leave or min(costs, key=lambda s: (costs[s] + _ending(s, repair)[0], STATES.index(s)))
+    return steps, costs
+
+
+def _back(steps: list[dict], state: str) -> tuple[str, list[Move]]:
+    """The state before the first turn, and the moves, of the way that leads to `state`."""
     chosen = []
-    for reached in reversed(back):
-        _, before, move = reached[state]
+    for reached in reversed(steps):
+        _, state, move = reached[state]
         chosen.append(move)
-        state = before
-    return chosen[::-1]
+    return state, chosen[::-1]
 
 
-def transfer_costs(roles: list[str | None], repair: Repair) -> list[list[float]]:
-    """Least cost from every state to every state through `roles`, to join parts of a long conversation."""
-    options = {(s, r): moves(s, r, repair) for s in STATES for r in set(roles)}
-    table = []
-    for entry in STATES:
-        costs = {entry: 0.0}
-        for role in roles:
-            reached: dict[str, float] = {}
-            for state, cost in costs.items():
-                for move in options[state, role]:
-                    reached[move.role] = min(reached.get(move.role, NEVER), cost + move.cost)
-            costs = reached
-        table.append([costs.get(s, NEVER) for s in STATES])
-    return table
-
-
-def _joined(parts: list[list[list[float]]], repair: Repair) -> list[tuple[str, str | None]]:
-    """Entry and leaving state of every part of one conversation on its cheapest way; the last part ends it."""
-    count = len(STATES)
-    ahead = [[_ending(s, repair)[0] for s in STATES]]
-    for table in reversed(parts):
-        ahead.append([min(table[s][t] + ahead[-1][t] for t in range(count)) for s in range(count)])
-    ahead.reverse()
-    at, found = 0, []
-    for i, table in enumerate(parts):
-        to = min(range(count), key=lambda t: (table[at][t] + ahead[i + 1][t], t))
-        found.append((STATES[at], STATES[to] if i + 1 < len(parts) else None))
-        at = to
-    return found
+def _last_state(costs: dict[str, float], repair: Repair) -> str:
+    return min(costs, key=lambda s: (costs[s] + _ending(s, repair)[0], STATES.index(s)))
+
+
+def best_moves(roles: list[str | None], entry: dict[str, float], leave: str | None, repair: Repair) -> list[Move]:
+    """Cheapest moves through `roles`, given what each state before them costs; to state `leave`, or to
+    the cheapest legal end if it is None."""
+    steps, costs = _forward(roles, entry, repair)
+    return _back(steps, leave or _last_state(costs, repair))[1]
 
 
 def _conversations(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[int | None, list[dict]]]:
@@ -147,8 +135,8 @@ def repair_chats(turns: DataFrame, repair: Repair = Repair()) -> DataFrame:
     repeated rows are turns of their own. Other columns are ignored.
 
     Rows are sorted over the cluster, so a conversation of any length is dealt over many tasks.
-    Where one crosses a border, its parts are first summed up as tables of least costs from state
-    to state (two small rows per task), which are joined before the repairs are chosen.
+    Where one crosses a border between tasks, its parts are first summed up as tables of least costs
+    from state to state (a few small rows per task), from which each part's first and last state follow.
     """
     spark = turns.sparkSession
     order = ["conversation", "turn", "role", "text"]
@@ -161,33 +149,54 @@ def repair_chats(turns: DataFrame, repair: Repair = Repair()) -> DataFrame:
     tasks = int(spark.conf.get("spark.sql.shuffle.partitions"))
     placed = materialize(rows.repartitionByRange(tasks, *order, "salt").sortWithinPartitions(*order, "salt"))
 
+    # What each state costs before a conversation's part in a task, then which state its way leaves the part in.
+    entries: dict[tuple[int, int | None], dict[str, float]] = {}
+
     def borders(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         task, first, last = TaskContext.get().partitionId(), None, None
-        for conversation, turns_ in _conversations(batches):
-            last = (conversation, turns_)
+        for last in _conversations(batches):
             first = first or last
         found = [] if first is None else [first] if first[0] == last[0] else [first, last]
-        tables = [{"task": task, "conversation": c, "costs": sum(transfer_costs([t["role"] for t in x], repair), [])} for c, x in found]
-        yield pa.RecordBatch.from_pylist(
-            tables, pa.schema([("task", pa.int32()), ("conversation", pa.int64()), ("costs", pa.list_(pa.float64()))])
-        )
-
-    parts = placed.select("conversation", "role").mapInArrow(borders, "task int, conversation long, costs array<double>")
-    ways: dict[tuple[int, int | None], tuple[str, str | None]] = {}
-    ordered = sorted(parts.collect(), key=lambda r: (r["task"], r["conversation"] is not None, r["conversation"] or 0))
-    for conversation, group in groupby(ordered, key=lambda r: r["conversation"]):
-        pieces = list(group)
-        if len(pieces) > 1:
-            size = len(STATES)
-            tables = [[p["costs"][i : i + size] for i in range(0, size * size, size)] for p in pieces]
-            ways.update({(p["task"], conversation): way for p, way in zip(pieces, _joined(tables, repair))})
+        rows = []
+        for conversation, turns_ in found:
+            roles, known = [t["role"] for t in turns_], entries.get((task, conversation))
+            for state in STATES:
+                # First all ways from each state; once the costs before the part are known, the way back from each.
+                steps, costs = _forward(roles, known or {state: 0.0}, repair)
+                ends = costs if known is None else {_back(steps, state)[0]: 0.0} if state in costs else {}
+                rows += [{"task": task, "conversation": conversation, "state": state, "other": s, "cost": c} for s, c in ends.items()]
+        yield pa.RecordBatch.from_pylist(rows, BORDER)
+
+    def summed() -> dict[int | None, dict[int, dict[str, dict[str, float]]]]:
+        """Border tables by conversation and task, of conversations in more than one task."""
+        found: dict = {}
+        columns = "task int, conversation long, state string, other string, cost double"
+        for r in placed.select("conversation", "role").mapInArrow(borders, columns).collect():
+            found.setdefault(r["conversation"], {}).setdefault(r["task"], {}).setdefault(r["state"], {})[r["other"]] = r["cost"]
+        return {c: dict(sorted(parts.items())) for c, parts in found.items() if len(parts) > 1}
+
+    ends: dict[int | None, str] = {}
+    leaves: dict[tuple[int, int | None], str | None] = {}
+    for conversation, parts in summed().items():
+        costs = {"start": 0.0}
+        for task, table in parts.items():
+            entries[task, conversation] = costs
+            costs = {t: min(costs[s] + table[s][t] for s in costs if t in table[s]) for t in {t for s in costs for t in table[s]}}
+        ends[conversation] = _last_state(costs, repair)
+    if entries:
+        for conversation, parts in summed().items():
+            state = ends[conversation]
+            for task in reversed(parts):
+                leaves[task, conversation] = state
+                (state,) = parts[task][state]
+            leaves[max(parts), conversation] = None
 
     def rendered(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         task = TaskContext.get().partitionId()
         out: list[dict] = []
         for conversation, turns_ in _conversations(batches):
-            entry, leave = ways.get((task, conversation), ("start", None))
-            out += _render(turns_, entry, leave, task, repair)
+            part = (task, conversation)
+            out += _render(turns_, entries.get(part, {"start": 0.0}), leaves.get(part), task, repair)
             if len(out) > 5000:
                 yield pa.RecordBatch.from_pylist(out, OUTPUT)
                 out = []
@@ -199,6 +208,9 @@ def repair_chats(turns: DataFrame, repair: Repair = Repair()) -> DataFrame:
     )
 
 
+BORDER = pa.schema(
+    [("task", pa.int32()), ("conversation", pa.int64()), ("state", pa.string()), ("other", pa.string()), ("cost", pa.float64())]
+)
 OUTPUT = pa.schema(
     [
         ("conv_id", pa.int64()),
@@ -213,11 +225,14 @@ OUTPUT = pa.schema(
 )
 
 
-def _render(turns: list[dict], entry: str, leave: str | None, task: int, repair: Repair) -> list[dict]:
+def _render(
+    turns: list[dict], entry: dict[str, float], leave: str | None, task: int, repair: Repair
+) -> list[dict]:
     """The turns of one conversation, or of its part in one task, with their share of the rendered text."""
     marks = re.compile("|".join(re.escape(m.split("{")[0].strip()) for m in (repair.opening, repair.closing)))
-    chosen = best_moves([t["role"] for t in turns], entry, leave, repair)
-    state, out = entry, []
+    steps, costs = _forward([t["role"] for t in turns], entry, repair)
+    state, chosen = _back(steps, leave or _last_state(costs, repair))
+    out = []
     for place, (turn, move) in enumerate(zip(turns, chosen)):
         text = marks.sub(lambda m: m[0][0] + " " + m[0][1:], turn["text"] or "")
         if move.merged:

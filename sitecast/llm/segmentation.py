@@ -127,7 +127,7 @@ class Lattice:
         score[len(score) - len(strange) :] = vocabulary.unknown * width
 
         left = self.end[begin] - begin
-        order = np.lexsort((length, begin, left))
+        order = np.argsort(left * len(codes) + begin, kind="stable")  # nearest the word's end first; shorter options first
         self.begin, self.length, self.ids = begin[order], length[order], ids[order]
         score, left = score[order], left[order]
         heads = np.flatnonzero(np.diff(self.begin, prepend=-1))
@@ -152,6 +152,8 @@ class Lattice:
         self.log_share = np.minimum(value, 0.0)
         self.log_share[self.count[self.begin] == 1] = 0.0
         self.share = np.exp(self.log_share)
+        with np.errstate(divide="ignore"):
+            self.log_others = np.log(-np.expm1(self.log_share))
         running = np.cumsum(self.share)
         self.upto = running - (running - self.share)[self.first[self.begin]]
         self.upto[np.append(heads[1:], len(order)) - 1] = 2.0
@@ -238,10 +240,11 @@ def sample_segmentations(texts: list[str], seeds: np.ndarray, k: int, vocabulary
         options, counts = lattice.draw(np.concatenate(open_), np.concatenate(fresh))
         words = np.repeat(np.concatenate(names), counts)
         ends = np.cumsum(counts)[np.cumsum([len(x) for x in open_]) - 1]
-        noise = np.log(-np.log(_uniform(np.repeat(np.concatenate(fresh), counts) + np.arange(len(options), dtype=np.uint64) * np.uint64(3))))
+        place = np.arange(len(options)) - np.repeat(np.cumsum(counts) - counts, counts)  # within its word
+        own_seeds = np.repeat(_mixed(np.concatenate(fresh)), counts)
+        noise = np.log(-np.log(_uniform(own_seeds + place.astype(np.uint64) * _salt(1))))
         log_share = lattice.log_share[options]
-        with np.errstate(divide="ignore"):
-            others = np.log(-np.expm1(log_share))
+        others = lattice.log_others[options]
         a = 0
         for (i, parent, fork, option, value), b in zip(forks, ends.tolist()):
             own, own_words, own_others, own_noise = options[a:b], words[a:b], others[a:b], noise[a:b]

@@ -16,6 +16,7 @@ from pyspark.sql.pandas.types import from_arrow_schema
 LEAST_REVISIT_BYTES = 1000
 MEMBER = b"\x1f\x8b\x08"
 VERSION = b"WARC/1."
+CUT = re.compile(rb"\n(?!(?i:warc-target-uri))[^\n]*WARC/1\.[0-9]\r\n")  # a version line inside a header
 START = re.compile(re.escape(MEMBER) + b"|" + re.escape(VERSION))
 BATCH_BYTES = 16_000_000  # payload bytes that leave the reader at a time
 RECORDS = pa.schema(
@@ -186,6 +187,8 @@ def _parse(data: bytes, at: int) -> tuple[int, dict]:
     head_end = data.find(b"\r\n\r\n", at)
     if not data.startswith(VERSION, at) or head_end < 0:
         raise ValueError("record header is incomplete")
+    if CUT.search(data, at + 1, head_end):
+        raise ValueError("record header is cut off by the next record")
     fields = _fields(data[at:head_end])
     size = fields.get("content-length", "")
     if not re.fullmatch("[0-9]{1,18}", size):

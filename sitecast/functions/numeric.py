@@ -60,5 +60,5 @@ def count_from_score(score: Column | str, log_target: Column | bool) -> Column:
     score = _col(score)
     log_col = log_target if isinstance(log_target, Column) else F.lit(bool(log_target))
     raw = F.when(log_col, F.expm1(score)).otherwise(score)
-    counted = F.greatest(F.bround(finite_or_null(raw), 0), F.lit(0.0))
-    return F.when(_is_finite(score), counted.try_cast("bigint"))
+    counted = F.greatest(F.bround(raw, 0), F.lit(0.0))
+    return F.when(_is_finite(score) & _is_finite(raw), counted.try_cast("bigint"))

@@ -77,18 +77,11 @@ def count_statement(log_target: bool) -> str:
     )
 
 
-# Training rows per partition: tree learners run one distributed pass per tree level,
-# so tiny partitions only add task overhead, while large inputs still spread out.
-ROWS_PER_TRAINING_PARTITION = 200_000
-
-
-def stable_order(df: DataFrame) -> DataFrame:
-    """Hash-partition by the keys into a number of partitions sized to the row count,
-    and sort within partitions, so sampling inside the learners sees the same rows in
-    the same order on every run."""
-    rows = df.count()
-    parts = max(1, -(-rows // ROWS_PER_TRAINING_PARTITION))
-    return df.repartition(parts, *KEYS).sortWithinPartitions(*KEYS)
+def stable_order(df: DataFrame, params: Params = Params()) -> DataFrame:
+    """Hash-partition by the keys into `params.training_partitions` and sort within
+    partitions, so sampling inside the learners sees the same rows in the same order
+    on every run."""
+    return df.repartition(params.training_partitions, *KEYS).sortWithinPartitions(*KEYS)
 
 
 def gbt_pipeline(feature_cols: list[str], params: Params = Params()) -> Pipeline:
@@ -120,7 +113,7 @@ def fit_gbt(train: DataFrame, feature_cols: list[str], params: Params = Params()
     if not feature_cols:
         raise ValueError("no feature columns to train on")
     cols = KEYS + [c for c in feature_cols if c not in KEYS] + ["label"]
-    data = stable_order(train.select(*cols))
+    data = stable_order(train.select(*cols), params)
     return gbt_pipeline(feature_cols, params).fit(data)
 
 

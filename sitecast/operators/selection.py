@@ -12,8 +12,8 @@ from sitecast.config import Params
 from sitecast.operators.model import stable_order
 
 
-def _assembled(rows: DataFrame, feature_cols: list[str], target: str) -> DataFrame:
-    data = stable_order(rows.select("location_name", "year", *feature_cols, F.col(target).cast("double").alias("label")))
+def _assembled(rows: DataFrame, feature_cols: list[str], target: str, params: Params) -> DataFrame:
+    data = stable_order(rows.select("location_name", "year", *feature_cols, F.col(target).cast("double").alias("label")), params)
     return VectorAssembler(inputCols=list(feature_cols), outputCol="features").transform(data)
 
 
@@ -41,7 +41,7 @@ def forest_importances(
         cacheNodeIds=True,
         checkpointInterval=10,
     )
-    model = forest.fit(_assembled(rows, feature_cols, target))
+    model = forest.fit(_assembled(rows, feature_cols, target, params))
     return model.featureImportances.toArray().tolist()
 
 

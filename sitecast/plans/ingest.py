@@ -86,7 +86,7 @@ FROM per_line WHERE n_fields <= n_names
 
 
 def _lines(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return read_table(spark, tables_dir, "csv_exports", spread_rows=True).select("file_name", "line_no", "line")
+    return read_table(spark, tables_dir, "csv_exports").select("file_name", "line_no", "line")
 
 
 def scan_csv(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -111,8 +111,9 @@ def import_to(lines: DataFrame, output_dir: str) -> DataFrame:
     parts["rejected_files"].write.mode("overwrite").parquet(f"{output_dir}/rejected_files")
     parts["lines"].write.mode("overwrite").partitionBy("line_status").parquet(f"{output_dir}/lines")
     rejected = spark.read.parquet(f"{output_dir}/rejected_files")
-    for row in rejected.limit(100).collect():
-        log.warning("rejected export file %s: %s", row["file_name"], row["reason"])
+    n_rejected = rejected.count()
+    if n_rejected:
+        log.warning("%d export files rejected; reasons in %s/rejected_files", n_rejected, output_dir)
     written = spark.read.parquet(f"{output_dir}/lines")
     quarantined = written.filter(F.col("line_status") != "kept").count()
     if quarantined:

@@ -2,8 +2,12 @@
 reports and back-tests.
 
 Fitting is the expensive part (hundreds of distributed tree-growing passes), so
-each fitted model is kept per Spark application, input folder and parameter
-set, and shared by every job that needs it in the same session.
+each fitted model is kept per Spark application, state of the input files and
+parameter set, and shared by every job that needs it in the same session. When the
+files of the log change, the next job builds and fits anew.
+
+Jobs that publish results take an output folder and replace what they wrote there
+before; without one they make a new folder under the shared folder. Either is logged.
 """
 
 from __future__ import annotations
@@ -16,15 +20,17 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from sitecast.config import LOCATION_COL, Params
+from sitecast.operators import events as ev
 from sitecast.operators import features as ft
 from sitecast.operators import forecasts as fc
 from sitecast.operators import future as fu
 from sitecast.operators import metrics as mt
 from sitecast.operators import model as md
+from sitecast.operators import panel as pn
 from sitecast.operators import selection as sel
-from sitecast.plans.common import materialize, panels
+from sitecast.plans.common import INCIDENTS, materialize, panels
 from sitecast.plans.features import FEATURE_TABLE_SQL
-from sitecast.sources.tables import work_dir
+from sitecast.sources.tables import input_version, read_table, work_dir
 
 log = logging.getLogger(__name__)
 
@@ -97,7 +103,14 @@ _CACHE: dict[tuple, object] = {}
 
 
 def _key(spark: SparkSession, tables_dir: str, params: Params, kind: str, *extra) -> tuple:
-    return (spark.sparkContext.applicationId, tables_dir, params, kind, *extra)
+    version = input_version(spark, tables_dir, INCIDENTS)
+    return (spark.sparkContext.applicationId, tables_dir, version, params, kind, *extra)
+
+
+def _output(spark: SparkSession, output_dir: str | None, name: str) -> str:
+    out = output_dir.rstrip("/") if output_dir else work_dir(spark, name)
+    log.info("%s: results in %s", name, out)
+    return out
 
 
 def _cached(key: tuple, build):
@@ -177,11 +190,14 @@ def select_top_features(spark: SparkSession, tables_dir: str, params: Params = P
     return top.select("feature", "avg_importance", "rank")
 
 
-def build_and_select(spark: SparkSession, tables_dir: str, params: Params = Params()) -> DataFrame:
-    """Build and write the feature table, score every candidate with both forests, keep
-    the full importance table beside the selection, and return the selected rows."""
+def build_and_select(
+    spark: SparkSession, tables_dir: str, params: Params = Params(), output_dir: str | None = None
+) -> DataFrame:
+    """Build the feature table, score every candidate with both forests, write
+    `feature_table`, `importances` and `selected` to the output folder, and return the
+    selected rows."""
     table, _ = feature_table(spark, tables_dir, params)
-    out = work_dir(spark, "features")
+    out = _output(spark, output_dir, "features")
     table.write.mode("overwrite").parquet(f"{out}/feature_table")
     full, top = _selection_tables(spark, tables_dir, params)
     full.write.mode("overwrite").parquet(f"{out}/importances")
@@ -243,11 +259,13 @@ def train_gbt(spark: SparkSession, tables_dir: str, params: Params = Params()) -
     return scored.select(LOCATION_COL, "year", "label", F.col(md.RAW_COL).alias("prediction"))
 
 
-def train_model(spark: SparkSession, tables_dir: str, params: Params = Params()) -> DataFrame:
-    """Fit on the selected features, save the model under the shared folder, and return
+def train_model(
+    spark: SparkSession, tables_dir: str, params: Params = Params(), output_dir: str | None = None
+) -> DataFrame:
+    """Fit on the selected features, save the model to the output folder, and return
     train and test rows with label and prediction (label scale)."""
     model = selected_model(spark, tables_dir, params)
-    md.save_model(model, work_dir(spark, "model"))
+    md.save_model(model, _output(spark, output_dir, "model"))
     scored = md.score(model, _labelled(spark, tables_dir, params))
     return scored.select(LOCATION_COL, "year", "split", "label", F.col(md.RAW_COL).alias("prediction"))
 
@@ -327,11 +345,72 @@ def ranked_forecast(spark: SparkSession, tables_dir: str, params: Params = Param
     return ranked
 
 
-def forecast_job(spark: SparkSession, tables_dir: str, params: Params = Params()) -> DataFrame:
-    """Score next year, write the ranked forecast CSV and its summary and tier tables
-    under the shared folder, and return the ranked forecast read back."""
+def forecast_events(raw_events: DataFrame, model: PipelineModel, params: Params = Params()) -> DataFrame:
+    """Forecast the year after the latest from any raw incident log with a fitted or loaded model.
+
+    Nothing is fitted. One row per location: location_name, forecast_year, last_count (its
+    incidents in the latest year) and predicted.
+    """
+    sparse = materialize(pn.sparse_panel(ev.prepare_events(raw_events, params)))
+    years = pn.observed_years(sparse)
+    table = materialize(ft.build_features(pn.fill_gaps(sparse, years), params))
+    aligned = fu.align_features(fu.future_features(table, years[-1]), md.model_features(model))
+    scored = md.score(model, aligned).select(LOCATION_COL, F.col(md.COUNT_COL).alias("predicted"))
+    latest = table.filter(F.col("year") == years[-1]).select(LOCATION_COL, F.col("incident_count").alias("last_count"))
+    return scored.join(latest, LOCATION_COL).select(
+        LOCATION_COL, F.lit(years[-1] + 1).alias("forecast_year"), F.col("last_count").cast("bigint"), "predicted"
+    )
+
+
+def train_on_events(
+    raw_events: DataFrame, output_dir: str, params: Params = Params(), test_year: int | None = None
+) -> PipelineModel:
+    """Select features, fit and save a model from any raw incident log, for example one read from CSV.
+
+    The model learns from the years before `test_year`, by default the latest.
+    """
+    sparse = materialize(pn.sparse_panel(ev.prepare_events(raw_events, params)))
+    table = materialize(ft.build_features(pn.fill_gaps(sparse, pn.observed_years(sparse)), params))
+    rows, names = md.warmup_rows(table), ft.candidate_features(table)
+    rf, et = (sel.forest_importances(rows, names, params, randomized) for randomized in (False, True))
+    _, top = sel.selection_table(table.sparkSession, names, rf, et, params.n_features)
+    data = md.with_label(md.temporal_split(table, test_year), params.log_target)
+    chosen = [r["feature"] for r in top.orderBy("rank").collect()]
+    model = md.fit_gbt(data.filter("split = 'train'"), chosen, params)
+    md.save_model(model, output_dir)
+    return model
+
+
+def forecast_with_saved_model(
+    spark: SparkSession,
+    tables_dir: str,
+    params: Params = Params(),
+    model_dir: str | None = None,
+    output_dir: str | None = None,
+) -> DataFrame:
+    """Forecast next year from the whole log with a saved model, and write it to the output folder.
+
+    Without `model_dir` a model is first trained on what had arrived before 2025 and saved. The
+    model is loaded in a new session and nothing is fitted there.
+    """
+    if model_dir is None:
+        model_dir = f"{work_dir(spark, 'model')}"
+        known = read_table(spark, tables_dir, INCIDENTS).filter("ingested_at < TIMESTAMP_NTZ '2025-01-01 00:00:00'")
+        train_on_events(known, model_dir, params)
+    fresh = spark.newSession()
+    model, _ = md.load_model(model_dir)
+    out = _output(spark, output_dir, "saved_model_forecast")
+    forecast_events(read_table(fresh, tables_dir, INCIDENTS), model, params).write.mode("overwrite").parquet(out)
+    return spark.read.parquet(out)
+
+
+def forecast_job(
+    spark: SparkSession, tables_dir: str, params: Params = Params(), output_dir: str | None = None
+) -> DataFrame:
+    """Score next year, write the ranked forecast (`ranked_csv`), its `summary` and `tiers` to
+    the output folder, and return the ranked forecast read back."""
     ranked, value_col = _ranked(spark, tables_dir, params, selected_model(spark, tables_dir, params))
-    out = work_dir(spark, "forecast")
+    out = _output(spark, output_dir, "forecast")
     fc.write_ranked_csv(ranked, value_col, f"{out}/ranked_csv")
     published = fc.read_ranked_csv(spark, f"{out}/ranked_csv", f"Location string, {value_col} bigint")
     counts = published.withColumn("_all", F.lit(1))
@@ -343,9 +422,11 @@ def forecast_job(spark: SparkSession, tables_dir: str, params: Params = Params()
 # ---- evaluation and back-tests ---------------------------------------------------------------
 
 
-def evaluation_report(spark: SparkSession, tables_dir: str, params: Params = Params()) -> DataFrame:
-    """Score the test year and publish metrics, pairs, residuals, a residual histogram and
-    the top model importances as tables under the shared folder; return the metrics."""
+def evaluation_report(
+    spark: SparkSession, tables_dir: str, params: Params = Params(), output_dir: str | None = None
+) -> DataFrame:
+    """Score the test year and write `metrics`, `actual_vs_predicted`, `residuals`,
+    `residual_histogram` and `top_importances` to the output folder; return the metrics."""
     model = selected_model(spark, tables_dir, params)
     test = _labelled(spark, tables_dir, params).filter(F.col("split") == "test")
     pairs = materialize(
@@ -353,7 +434,7 @@ def evaluation_report(spark: SparkSession, tables_dir: str, params: Params = Par
             LOCATION_COL, "year", F.col("incident_count").alias("actual"), F.col(md.COUNT_COL).alias("predicted")
         )
     )
-    out = work_dir(spark, "evaluation")
+    out = _output(spark, output_dir, "evaluation")
     mt.all_metrics(pairs).write.mode("overwrite").parquet(f"{out}/metrics")
     metrics = spark.read.parquet(f"{out}/metrics")
     r2 = metrics.select("R2").first()["R2"]
@@ -374,6 +455,8 @@ def _walk_forward(
     """Metrics per test year (third-smallest to latest) of a model refitted on the years
     before it with the default feature list. The fits run concurrently as separate jobs."""
     cols = [c for c in params.default_features if c in table.columns]
+    if len(years) < 3:
+        raise ValueError(f"a back-test needs at least three distinct years, the log has {len(years)}")
 
     def one(test_year: int) -> DataFrame:
         data = md.with_label(md.temporal_split(table, test_year), params.log_target)
@@ -411,35 +494,41 @@ def past_only_backtest(spark: SparkSession, tables_dir: str, params: Params = Pa
     return _walk_forward(spark, tables_dir, params, past, years, share_default=False)
 
 
-def run_end_to_end(spark: SparkSession, tables_dir: str, params: Params = Params()) -> DataFrame:
+def run_end_to_end(
+    spark: SparkSession, tables_dir: str, params: Params = Params(), output_dir: str | None = None
+) -> DataFrame:
     """Preparation, features, selection, training, model save, evaluation and forecast in
-    one call; returns a one-row summary of every result."""
+    one call. Everything is written to the output folder: `features/`, `model/`,
+    `evaluation/` and `forecast/` as by the single jobs. Returns one row that sums it up."""
     from sitecast.plans import cleaning
 
+    out = _output(spark, output_dir, "run")
     clean = cleaning.prepare_events(spark, tables_dir, params)
     profile = clean.agg(
         F.count(F.lit(1)).alias("rows"), F.min("g_date").alias("min_date"), F.max("g_date").alias("max_date"),
         F.count_distinct(LOCATION_COL).alias("locations"),
     ).first()
-    table, _ = feature_table(spark, tables_dir, params)
-    selected = selected_features(spark, tables_dir, params)
-    model = selected_model(spark, tables_dir, params)
-    md.save_model(model, work_dir(spark, "model"))
-    metrics = evaluation_report(spark, tables_dir, params).first()
-    forecast = forecast_job(spark, tables_dir, params)
-    value_col = forecast.columns[1]
-    stats = forecast.agg(F.sum(value_col).alias("total"), F.count(F.lit(1)).alias("n")).first()
+    selected = build_and_select(spark, tables_dir, params, f"{out}/features").count()
+    train_model(spark, tables_dir, params, f"{out}/model")
+    top = [r["feature"] for r in model_importance(spark, tables_dir, params).orderBy("rank").limit(10).collect()]
+    metrics = evaluation_report(spark, tables_dir, params, f"{out}/evaluation").first()
+    value_col = forecast_job(spark, tables_dir, params, f"{out}/forecast").columns[1]
+    stats = spark.read.parquet(f"{out}/forecast/summary").first()
+    tiers = [tuple(r) for r in spark.read.parquet(f"{out}/forecast/tiers").select("tier", "locations").collect()]
     row = (
         int(profile["rows"]), len(clean.columns), profile["min_date"], profile["max_date"],
-        len(ft.candidate_features(table)), int(profile["locations"]), selected[:10],
+        selected, int(profile["locations"]), top,
         metrics["R2"], metrics["MAE"], metrics["Median_AE"], metrics["RMSE"], metrics["sMAPE"],
         metrics["Baseline_MAE"], metrics["Improvement_vs_Baseline"], value_col,
-        int(stats["total"] or 0), int(stats["n"]),
+        stats["total"], stats["locations"], stats["mean"], stats["median"], stats["std"], stats["min"], stats["max"],
+        tiers, out,
     )
     schema = (
         "clean_rows bigint, clean_columns int, min_date date, max_date date, feature_count int, "
         "total_locations bigint, top_features array<string>, R2 double, MAE double, Median_AE double, "
         "RMSE double, sMAPE double, Baseline_MAE double, Improvement_vs_Baseline double, "
-        "forecast_column string, forecast_total bigint, forecast_locations bigint"
+        "forecast_column string, forecast_total bigint, forecast_locations bigint, forecast_mean double, "
+        "forecast_median double, forecast_std double, forecast_min bigint, forecast_max bigint, "
+        "forecast_tiers array<struct<tier:string,locations:bigint>>, output_dir string"
     )
     return spark.createDataFrame([row], schema)

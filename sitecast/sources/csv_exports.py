@@ -13,17 +13,16 @@ from pyspark.sql import functions as F
 
 from sitecast.config import EVENT_COLUMNS, NA_TOKENS, REQUIRED_COLUMNS
 from sitecast.functions.text import normalize_column_name, null_na_tokens, strip_bom
-from sitecast.operators.joins import join_small
 from sitecast.sources.tables import materialize
 
-# A comma followed by an even number of double quotes up to the end of the line
-# lies outside any quoted field.
-FIELD_SEPARATOR = r',(?=(?:[^"]*"[^"]*")*[^"]*$)'
+# A field and the comma before it: quoted up to the closing quote, or anything without a comma.
+# Possessive quantifiers never go back, so the time grows with the length of the line.
+FIELD = r',("[^"]*+(?:""[^"]*+)*+"(?=,|$)|[^,]*+)'
 
 
 def split_fields(line: Column) -> Column:
     """The raw fields of a CSV line (quotes still in place), trailing empty fields kept."""
-    return F.split(line, FIELD_SEPARATOR, -1)
+    return F.regexp_extract_all(F.concat(F.lit(","), line), F.lit(FIELD), F.lit(1))
 
 
 def unquote(field: Column) -> Column:
@@ -38,11 +37,6 @@ def field_value(field: Column, na_tokens: tuple[str, ...] = NA_TOKENS) -> Column
     return null_na_tokens(unquote(field), na_tokens)
 
 
-def unique_lines(lines: DataFrame) -> DataFrame:
-    """One row per (file_name, line_no): repeated deliveries of a line are exact copies."""
-    return lines.select("file_name", "line_no", "line").dropDuplicates(["file_name", "line_no"])
-
-
 def header_lines(lines: DataFrame) -> DataFrame:
     """(file_name, header_fields): line 1 of each file without a byte-order mark, split."""
     return lines.filter(F.col("line_no") == 1).select(
@@ -57,7 +51,7 @@ def data_lines(lines: DataFrame) -> DataFrame:
 
 def header_names(lines: DataFrame) -> DataFrame:
     """One row per header field: file_name, field_no, raw_name, column_name, is_required."""
-    heads = header_lines(unique_lines(lines)).select("file_name", F.posexplode("header_fields").alias("pos", "raw_name"))
+    heads = header_lines(lines).select("file_name", F.posexplode("header_fields").alias("pos", "raw_name"))
     column_name = normalize_column_name(F.col("raw_name"))
     return heads.select(
         "file_name",
@@ -72,12 +66,12 @@ def scan_fields(lines: DataFrame, na_tokens: tuple[str, ...] = NA_TOKENS) -> Dat
     """One row per field of every non-blank data line, with the header name at its position.
 
     The per-file header rows (one per file) are computed once and joined to the
-    lines before exploding: broadcast when their count is small enough, so a file
-    holding most lines never funnels through one task; otherwise a shuffle join.
+    lines before exploding. Adaptive execution broadcasts them if they measure small,
+    else it splits the join partition of a file that holds most lines. (file_name,
+    line_no) identifies a line.
     """
-    lines = unique_lines(lines)
     heads = materialize(header_lines(lines))
-    joined = join_small(data_lines(lines), heads, "file_name", "left")
+    joined = data_lines(lines).join(heads, "file_name", "left")
     exploded = joined.select(
         "file_name", "line_no", "header_fields", F.posexplode(split_fields(F.col("line"))).alias("pos", "raw")
     )
@@ -100,7 +94,6 @@ def import_events(lines: DataFrame, na_tokens: tuple[str, ...] = NA_TOKENS) -> d
       lines: every data line of a valid file with its fields and line_status ('kept' or
         'too_many_fields'), from which the other two line views are filtered.
     """
-    lines = unique_lines(lines)
     heads = header_lines(lines).select(
         "file_name", F.transform("header_fields", normalize_column_name).alias("names")
     )
@@ -125,7 +118,7 @@ def import_events(lines: DataFrame, na_tokens: tuple[str, ...] = NA_TOKENS) -> d
     )
     rejected_files = heads.filter(~F.col("valid")).select("file_name", "reason").unionByName(headerless)
 
-    parsed = join_small(data_lines(lines), heads.filter(F.col("valid")), "file_name").withColumn(
+    parsed = data_lines(lines).join(heads.filter("valid"), "file_name").withColumn(
         "_fields", split_fields(F.col("line"))
     )
     values = []

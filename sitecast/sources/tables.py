@@ -14,48 +14,18 @@ def table_path(tables_dir: str, name: str) -> str:
     return f"{tables_dir.rstrip('/')}/{name}.parquet"
 
 
-def read_table(spark: SparkSession, tables_dir: str, name: str, spread_rows: bool = False) -> DataFrame:
+def read_table(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
     """Read one Parquet table. Nothing is materialised: Catalyst prunes columns and
-    pushes filters into the scan of whatever the caller selects.
-
-    spread_rows: for large tables with per-row work ahead (parsing, cleaning),
-    make sure that work runs on every core (see spread).
-    """
-    df = spark.read.parquet(table_path(tables_dir, name))
-    return spread(df) if spread_rows else df
-
-
-# Below this input size one task parses faster than a copy can be made.
-SPREAD_MIN_BYTES = 4 * 1024 * 1024
+    pushes filters into the scan of whatever the caller selects."""
+    return spark.read.parquet(table_path(tables_dir, name))
 
 
-def _estimated_bytes(df: DataFrame) -> int:
-    """Catalyst's size estimate of the plan (for a plain scan, the files' size)."""
-    return int(df._jdf.queryExecution().optimizedPlan().stats().sizeInBytes())
+def input_version(spark: SparkSession, tables_dir: str, name: str) -> int:
+    """A number that changes with the files of a table: their names, sizes and modification times.
 
-
-def spread(df: DataFrame) -> DataFrame:
-    """Spread the rows over the cluster's cores when the scan yields fewer partitions
-    than cores (a file stored as one large row group cannot be split).
-
-    A table stored as many files or row groups already scans in parallel and is
-    returned unchanged, with column pruning and filter pushdown into the scan; so is
-    an input too small for the copy to pay off.
-    Otherwise the rows are redistributed evenly and written as one Parquet
-    file per core under the shared folder, so that per-row parsing downstream
-    runs on every core instead of in the one scan task (a filter would otherwise
-    be pushed below a plain redistribution); the copy keeps pruning and pushdown.
-    """
-    spark = df.sparkSession
-    cores = spark.sparkContext.defaultParallelism
-    if df.rdd.getNumPartitions() >= cores or _estimated_bytes(df) < SPREAD_MIN_BYTES:
-        return df
-    path = work_dir(spark, "spread")
-    # Rows are dealt out by their position in the scan: even partitions however
-    # many identical rows there are, the same assignment if a task is re-run, and
-    # no sort of the whole input first (as a round-robin repartition would do).
-    df.repartition(cores, F.monotonically_increasing_id()).write.parquet(path)
-    return spark.read.parquet(path)
+    Only the file listing is read, by Spark, so any file system will do."""
+    files = spark.read.format("binaryFile").option("recursiveFileLookup", True).load(table_path(tables_dir, name))
+    return files.agg(F.bit_xor(F.xxhash64("path", "length", "modificationTime"))).first()[0] or 0
 
 
 def shared_dir(spark: SparkSession) -> str:

@@ -3,11 +3,11 @@
 Layout of the tables this module maintains:
 
   events/year=Y/batch_id=N/   distinct clean events first seen in batch N
-  counts/year=Y/              location_name, year, counts, last_batch
+  counts/batch_id=N/          what batch N adds to the counts of location_name and year
 
-Re-running a batch after a failure gives the same result: batch N compares its
-events only with batches before N, replaces its own event partitions, and a
-count partition that already records batch N is not merged again.
+No write touches what another batch wrote, and a batch that is run again after a
+failure finds the same events (it compares them only with batches before it) and
+replaces its own partitions. A stop at any moment therefore loses and doubles nothing.
 """
 
 from __future__ import annotations
@@ -19,16 +19,18 @@ from pyspark.sql.utils import AnalysisException
 from sitecast.config import EVENT_COLUMNS, LOCATION_COL
 from sitecast.operators import events as ev
 from sitecast.operators import panel as pn
-from sitecast.sources.tables import materialize
 
 COUNT_COLUMNS = ["incident_count", "injury_count", "damage_count", "collision_count"]
 
 
 def _read_or_none(spark: SparkSession, path: str) -> DataFrame | None:
+    """The table at `path`, or None if nothing has been written there yet."""
     try:
         return spark.read.parquet(path)
-    except AnalysisException:
-        return None
+    except AnalysisException as error:
+        if error.getCondition() in ("PATH_NOT_FOUND", "UNABLE_TO_INFER_SCHEMA"):
+            return None
+        raise
 
 
 def distinct_clean(raw: DataFrame, params=None) -> DataFrame:
@@ -42,7 +44,7 @@ def unseen_events(spark: SparkSession, clean: DataFrame, events_path: str, batch
     Only the store's partitions for the years present in the batch are read (the
     list of years is bounded by the calendar), so a batch of recent arrivals
     compares against a few years of the store, not all of it. `clean` should be
-    materialised, since its years are read first.
+    cached, since its years are read first.
     """
     stored = _read_or_none(spark, events_path)
     if stored is None:
@@ -69,57 +71,39 @@ def read_events(spark: SparkSession, events_path: str) -> DataFrame:
 
 
 def merge_counts(spark: SparkSession, delta: DataFrame, counts_path: str, batch_id: int) -> DataFrame:
-    """Add per-(location, year) count increments to the counts table.
+    """Add a batch's per-(location, year) increments to the counts table.
 
-    Only the year partitions that receive increments are rewritten; a partition
-    already stamped with this batch is left as it is. Returns, for every key the
-    batch touched, the old incident count (null for a new key) and the merged counts.
+    Returns, for every key the batch touched, the old incident count (null for a new
+    key) and the merged counts.
     """
-    delta = delta.select(LOCATION_COL, "year", *[F.col(c).alias(f"_d_{c}") for c in COUNT_COLUMNS])
-    delta = materialize(delta)
-    years = [r["year"] for r in delta.select("year").distinct().collect()]
-    existing = _read_or_none(spark, counts_path)
-    if existing is not None and years:
-        existing = existing.filter(F.col("year").isin(years))
-        done = {r["year"] for r in existing.filter(F.col("last_batch") >= batch_id).select("year").distinct().collect()}
-        years = [y for y in years if y not in done]
-        existing = existing.filter(F.col("year").isin(years)) if years else None
-        delta = delta.filter(F.col("year").isin(years))
-    if not years:
-        return spark.createDataFrame(
-            [], "location_name string, year int, old_incident_count bigint, incident_count bigint, "
-            "injury_count bigint, damage_count bigint, collision_count bigint"
-        )
-    if existing is None:
-        existing = spark.createDataFrame(
-            [], "location_name string, year int, incident_count bigint, injury_count bigint, "
-            "damage_count bigint, collision_count bigint, last_batch bigint"
-        )
-    joined = existing.join(delta, [LOCATION_COL, "year"], "full_outer")
-    merged = joined.select(
-        LOCATION_COL,
-        "year",
-        F.col("incident_count").alias("old_incident_count"),
-        *[
-            (F.coalesce(F.col(c), F.lit(0)) + F.coalesce(F.col(f"_d_{c}"), F.lit(0))).cast("bigint").alias(c)
-            for c in COUNT_COLUMNS
-        ],
-        F.col("_d_incident_count").isNotNull().alias("_touched"),
-    )
-    merged = materialize(merged)
     (
-        merged.select(LOCATION_COL, "year", *COUNT_COLUMNS, F.lit(batch_id).cast("bigint").alias("last_batch"))
+        delta.select(LOCATION_COL, "year", *COUNT_COLUMNS, F.lit(batch_id).cast("bigint").alias("batch_id"))
         .write.mode("overwrite")
         .option("partitionOverwriteMode", "dynamic")
-        .partitionBy("year")
+        .partitionBy("batch_id")
         .parquet(counts_path)
     )
-    return merged.filter("_touched").drop("_touched")
+    counts = _read_or_none(spark, counts_path)
+    if counts is None:
+        return delta.select(LOCATION_COL, "year", F.lit(None).cast("bigint").alias("old_incident_count"), *COUNT_COLUMNS)
+    new = F.col("batch_id") == batch_id
+    return (
+        counts.filter(F.col("batch_id") <= batch_id)
+        .groupBy(LOCATION_COL, "year")
+        .agg(
+            F.sum(F.when(~new, F.col("incident_count"))).alias("old_incident_count"),
+            *[F.sum(c).cast("bigint").alias(c) for c in COUNT_COLUMNS],
+            F.max(new).alias("_touched"),
+        )
+        .filter("_touched")
+        .drop("_touched")
+    )
 
 
 def read_counts(spark: SparkSession, counts_path: str) -> DataFrame:
-    """The counts table in location_year_counts form."""
-    return spark.read.parquet(counts_path).select(LOCATION_COL, "year", *COUNT_COLUMNS)
+    """The counts table in location_year_counts form: the sum of all batches' increments."""
+    sums = [F.sum(c).cast("bigint").alias(c) for c in COUNT_COLUMNS]
+    return spark.read.parquet(counts_path).groupBy(LOCATION_COL, "year").agg(*sums)
 
 
 def apply_batch(
@@ -127,11 +111,15 @@ def apply_batch(
 ) -> DataFrame | None:
     """Clean a batch of raw rows, store its unseen events, and fold them into the
     counts table when one is kept. Returns the changed count rows (or None)."""
-    clean = materialize(distinct_clean(raw))
-    fresh = materialize(unseen_events(spark, clean, events_path, batch_id))
-    store_events(fresh, events_path, batch_id)
+    clean = distinct_clean(raw).persist()
+    try:
+        store_events(unseen_events(spark, clean, events_path, batch_id), events_path, batch_id)
+    finally:
+        clean.unpersist()
     if counts_path is None:
         return None
+    stored = _read_or_none(spark, events_path)
+    fresh = clean.limit(0) if stored is None else stored.filter(F.col("batch_id") == batch_id)
     return merge_counts(spark, pn.location_year_counts(fresh), counts_path, batch_id)
 
 
@@ -139,6 +127,6 @@ def quarantine(raw: DataFrame, path: str, batch_id: int) -> None:
     """Keep this batch's rows dropped for a missing date or location (rewritten on re-run)."""
     keyed = ev.with_key_status(ev.normalize_columns(raw))
     rejected = keyed.filter(F.col("missing_date") | F.col("missing_location")).select(
-        *[c for c in raw.columns], ev.reject_reason().alias("reason"), F.lit(batch_id).alias("batch_id")
+        *[c for c in keyed.columns if c not in ("parsed_date", "missing_date", "missing_location")], ev.reject_reason().alias("reason"), F.lit(batch_id).alias("batch_id")
     )
     rejected.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy("batch_id").parquet(path)

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from sitecast.plans.cleaning import CLEAN_EVENTS_SQL
-from sitecast.sources.tables import materialize, read_table, work_dir
+from sitecast.sources.tables import read_table, work_dir
 from sitecast.streaming import incremental as inc
 
 UPSERT_CUTOFF = "2025-01-01 00:00:00"
@@ -62,9 +62,12 @@ def start_clean_events_stream(
     events_path, counts_path = f"{output_dir}/events", f"{output_dir}/counts"
 
     def each_batch(batch: DataFrame, batch_id: int) -> None:
-        batch = materialize(batch)
-        inc.quarantine(batch, f"{output_dir}/quarantine", batch_id)
-        inc.apply_batch(batch.sparkSession, batch, batch_id, events_path, counts_path if keep_counts else None)
+        batch.persist()
+        try:
+            inc.quarantine(batch, f"{output_dir}/quarantine", batch_id)
+            inc.apply_batch(batch.sparkSession, batch, batch_id, events_path, counts_path if keep_counts else None)
+        finally:
+            batch.unpersist()
 
     writer = stream.writeStream.foreachBatch(each_batch).option("checkpointLocation", checkpoint_location)
     writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="1 minute")

@@ -154,17 +154,6 @@ def test_csv_import_rejects_and_quarantines(spark):
     assert [(r.file_name, r.line_no) for r in parts["quarantined_lines"].collect()] == [("good.csv", 4)]
 
 
-def test_repeated_export_lines_count_once(spark):
-    lines = spark.createDataFrame(
-        [("f.csv", 1, "g_date,location_name"), ("f.csv", 1, "g_date,location_name"),
-         ("f.csv", 2, "2024/01/01,A"), ("f.csv", 2, "2024/01/01,A")],
-        "file_name string, line_no bigint, line string",
-    )
-    assert cx.scan_fields(lines).count() == 2
-    assert cx.header_names(lines).count() == 2
-    assert cx.import_events(lines)["events"].count() == 1
-
-
 def test_csv_file_reader_feeds_cleaning(spark, scratch):
     from sitecast.sources.csv_files import read_incident_csv
 
@@ -179,3 +168,22 @@ def test_csv_file_reader_feeds_cleaning(spark, scratch):
     assert raw.columns == list(ev.EVENT_COLUMNS)
     assert raw.filter("location_name is null").count() == 2
     assert ev.prepare_events(raw).count() == 3
+
+
+def test_long_csv_line_splits_in_linear_time(spark):
+    import time
+
+    from sitecast.sources.csv_exports import split_fields
+
+    lines = spark.createDataFrame([(",".join(["a"] * 30001),), ('a,"b,""c""",,"d",',)], "line string")
+    began = time.time()
+    got = [r[0] for r in lines.select(split_fields(lines["line"])).collect()]
+    assert time.time() - began < 10
+    assert len(got[0]) == 30001 and got[1] == ["a", '"b,""c"""', "", '"d"', ""]
+
+
+def test_overflowing_score_has_no_count(spark):
+    from sitecast.functions.numeric import count_from_score
+
+    scores = spark.createDataFrame([(800.0,), (1.0,), (-5.0,), (None,)], "s double")
+    assert [r[0] for r in scores.select(count_from_score("s", True)).collect()] == [None, 2, 0, None]

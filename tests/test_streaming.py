@@ -2,6 +2,8 @@
 
 import datetime as dt
 
+import pytest
+
 from pyspark.sql import Window
 from pyspark.sql import functions as F
 
@@ -93,3 +95,29 @@ def test_upsert_returns_changed_cells(spark, scratch):
                 "collision_count")
     )
     _same(changed, expected)
+
+
+def test_stop_at_any_write_loses_no_count(spark, scratch, monkeypatch):
+    raw = _log(spark)
+    events, counts = f"{scratch}/events", f"{scratch}/counts"
+    inc.apply_batch(spark, raw.filter("ingested_at < '2025-01-10'"), 0, events, counts)
+    later = raw.filter("ingested_at >= '2025-01-10'")
+    expected = pn.location_year_counts(ev.prepare_events(raw))
+
+    def stop(*args, **kwargs):
+        raise KeyboardInterrupt
+
+    for step in ("store_events", "merge_counts"):
+        with monkeypatch.context() as patch:
+            patch.setattr(inc, step, stop)
+            with pytest.raises(KeyboardInterrupt):
+                inc.apply_batch(spark, later, 1, events, counts)
+        _same(inc.read_counts(spark, counts), pn.location_year_counts(ev.prepare_events(raw.filter("ingested_at < '2025-01-10'"))))
+    inc.apply_batch(spark, later, 1, events, counts)
+    _same(inc.read_counts(spark, counts), expected)
+
+
+def test_quarantine_accepts_headers_as_written(spark, scratch):
+    raw = _log(spark).withColumnRenamed("g_date", " G Date ")
+    inc.quarantine(raw, f"{scratch}/q", 0)
+    assert spark.read.parquet(f"{scratch}/q").count() == 2

@@ -10,7 +10,6 @@ probability, so a best-first search opens only the subtrees that hold the next w
 from __future__ import annotations
 
 import os
-import re
 from collections.abc import Iterator
 from dataclasses import dataclass
 
@@ -20,9 +19,9 @@ import sentencepiece
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-SPACE = 0x2581  # stands for a space in pieces
-LITERAL_SPACE = 0x110001  # that character in a text itself, which no piece holds
+SPACE = "\u2581"  # stands for a space in pieces
 CHUNK_CHARS = 1_000_000  # characters worked on at a time, at least one text
+NOISE_SPAN = 41.0  # no two Gumbel draws made from 53 random bits are further apart
 
 
 def _salt(n: int) -> np.uint64:
@@ -32,10 +31,12 @@ def _salt(n: int) -> np.uint64:
 
 @dataclass(frozen=True)
 class Vocabulary:
-    """Pieces as a trie in sorted arrays: `keys` (node, character) lead to `nodes`; `piece` is the id that
-    ends at a node, or -1. `score` is each id's log probability, `unknown` that of a byte; `texts` the
-    bytes an id stands for."""
+    """Pieces as a trie: `ascii` leads from (node, character) to a node, or to -1; for other characters the
+    sorted `keys` lead to `nodes`. `piece` is the id that ends at a node, or -1. `score` is each id's log
+    probability, `unknown` that of a byte; `texts` the bytes an id stands for, also one after the other in
+    `letters`, from `offsets`."""
 
+    ascii: np.ndarray
     keys: np.ndarray
     nodes: np.ndarray
     piece: np.ndarray
@@ -43,8 +44,20 @@ class Vocabulary:
     unknown: float
     first_byte: int
     texts: list[bytes]
+    letters: np.ndarray
+    offsets: np.ndarray
     longest: int
 
+    def follow(self, node: np.ndarray, code: np.ndarray) -> np.ndarray:
+        """The node that each character leads to, or -1."""
+        wide = np.flatnonzero(code > 127)
+        found = self.ascii[(node << 7) | (code & 127)]
+        if len(wide):
+            key = (node[wide].astype(np.int64) << 21) | code[wide]
+            slot = np.minimum(np.searchsorted(self.keys, key), len(self.keys) - 1)
+            found[wide] = np.where(self.keys[slot] == key, self.nodes[slot], -1)
+        return found
+
 
 def load_vocabulary(model_file: str, smoothing: float = 1.0) -> Vocabulary:
     """Read the pieces of a SentencePiece model with byte fallback.
@@ -69,7 +82,8 @@ def load_vocabulary(model_file: str, smoothing: float = 1.0) -> Vocabulary:
         if model.is_control(i) or model.is_unknown(i) or model.is_unused(i):
             texts.append(b"")
             continue
-        texts.append(text.replace(chr(SPACE), " ").encode())
+        text = text.replace(SPACE, " ")
+        texts.append(text.encode())
         longest, node = max(longest, len(text)), 0
         for c in text:
             if (node, ord(c)) not in steps:
@@ -79,16 +93,68 @@ def load_vocabulary(model_file: str, smoothing: float = 1.0) -> Vocabulary:
         piece[node] = i
     if first_byte < 0:
         raise ValueError("the model has no byte pieces, so it cannot encode every text")
-    keys = np.array([(n << 21) | c for n, c in steps])
+    edges = np.array([(n, c, to) for (n, c), to in steps.items()])
+    narrow = edges[:, 1] < 128
+    ascii_ = np.full(len(piece) << 7, -1, np.int32)
+    ascii_[(edges[narrow, 0] << 7) | edges[narrow, 1]] = edges[narrow, 2]
+    # The last key is one that no text has, so that there is always one to compare with.
+    keys = np.append((edges[~narrow, 0] << 21) | edges[~narrow, 1], np.iinfo(np.int64).max)
     order = np.argsort(keys)
     return Vocabulary(
-        keys[order], np.array(list(steps.values()))[order], np.array(piece), score, float(score.min()) - 1, first_byte, texts, longest
+        ascii=ascii_,
+        keys=keys[order],
+        nodes=np.append(edges[~narrow, 2], -1)[order],
+        piece=np.array(piece),
+        score=score,
+        unknown=float(score.min()) - 1,
+        first_byte=first_byte,
+        texts=texts,
+        letters=np.frombuffer(b"".join(texts), np.uint8),
+        offsets=np.cumsum([0, *map(len, texts)]),
+        longest=longest,
     )
 
 
 def decode(ids: np.ndarray, vocabulary: Vocabulary) -> str:
     """The text of a segmentation."""
-    return b"".join([vocabulary.texts[i] for i in ids.tolist()]).decode("utf-8", "replace")[1:]
+    return _bytes(ids, vocabulary).decode("utf-8", "replace")[1:]
+
+
+def _bytes(ids: np.ndarray, vocabulary: Vocabulary) -> bytes:
+    begin = vocabulary.offsets[ids]
+    sizes = vocabulary.offsets[ids + 1] - begin
+    ends = np.cumsum(sizes)
+    return vocabulary.letters[np.repeat(begin - ends + sizes, sizes) + np.arange(sizes.sum())].tobytes()
+
+
+def _distinct_words(texts: list[str]) -> tuple[np.ndarray, np.ndarray, list[np.ndarray]]:
+    """Characters and sizes of all distinct words, and each text's words by number.
+
+    A space precedes every text; a word is a run of spaces with what follows up to the next one.
+    """
+    codes = np.frombuffer(" ".join(["", *texts]).encode("utf-32-le", "surrogatepass"), np.uint32)
+    heads = np.cumsum([0, *[len(t) + 1 for t in texts]])
+    begins = codes == 32
+    begins[1:] &= codes[:-1] != 32
+    begins[heads[:-1]] = True
+    starts = np.flatnonzero(begins)
+    sizes = np.diff(starts, append=len(codes))
+    factor = np.uint64(0x9E3779B97F4A7C15)
+    while True:
+        # Sums of characters, each mixed with its place in the word, tell words apart; should two agree, mix anew.
+        place = (np.arange(len(codes)) - np.repeat(starts, sizes)).astype(np.uint64)
+        mixed = ((place << np.uint64(32)) | codes) * factor
+        mixed = (mixed ^ (mixed >> np.uint64(29))) * factor
+        sums = np.add.reduceat(mixed ^ (mixed >> np.uint64(32)), starts)
+        _, example, number = np.unique(sums, return_index=True, return_inverse=True)
+        like = starts[example[number]]
+        if (sizes[example[number]] == sizes).all() and (codes[np.repeat(like, sizes) + place.astype(np.int64)] == codes).all():
+            break
+        factor += np.uint64(2)
+    kept = sizes[example]
+    ends = np.cumsum(kept)
+    letters = codes[np.repeat(starts[example] - ends + kept, kept) + np.arange(kept.sum())]
+    return letters.astype(np.int64), kept, np.split(number, np.searchsorted(starts, heads[1:-1]))
 
 
 class Lattice:
@@ -96,21 +162,20 @@ class Lattice:
     that start there. Options of a node are adjacent: `first` is the first one, `share` their conditional
     probabilities given all ways to finish the word, `upto` the running total."""
 
-    def __init__(self, words: list[str], vocabulary: Vocabulary):
-        codes = np.frombuffer("".join(words).encode("utf-32-le", "surrogatepass"), np.uint32).astype(np.int64)
-        codes = np.where(codes == SPACE, LITERAL_SPACE, np.where(codes == 32, SPACE, codes))
-        sizes = np.fromiter(map(len, words), np.int64, len(words))
+    def __init__(self, codes: np.ndarray, sizes: np.ndarray, vocabulary: Vocabulary):
         self.end = np.repeat(np.cumsum(sizes), sizes)
         self.start = np.cumsum(sizes) - sizes
         at, node, found = np.arange(len(codes)), np.zeros(len(codes), np.int64), []
+        self.count = np.zeros(len(codes), np.int64)
         for length in range(1, vocabulary.longest + 1):
-            key = (node << 21) | codes[at + length - 1]
-            slot = np.minimum(np.searchsorted(vocabulary.keys, key), len(vocabulary.keys) - 1)
-            there = vocabulary.keys[slot] == key
-            at, node = at[there], vocabulary.nodes[slot[there]]
+            node = vocabulary.follow(node, codes[at + length - 1])
+            there = np.flatnonzero(node >= 0)
+            at, node = at[there], node[there]
             ids = vocabulary.piece[node]
             ends = ids >= 0
-            found.append((at[ends], np.full(ends.sum(), length), ids[ends]))
+            begin = at[ends]
+            found.append((begin, np.full(len(begin), length), ids[ends], self.count[begin]))
+            self.count[begin] += 1
             more = at + length < self.end[at]
             at, node = at[more], node[more]
             if not len(at):
@@ -119,22 +184,24 @@ class Lattice:
         known[found[0][0]] = True
         strange = np.flatnonzero(~known)  # written as bytes: one id if it is one byte, else minus the character for now
         code = codes[strange]
-        found.append((strange, np.ones(len(strange), np.int64), np.where(code < 0x80, vocabulary.first_byte + code, -code - 1)))
-        begin, length, ids = (np.concatenate(x) for x in zip(*found))
-        code = np.where(code == LITERAL_SPACE, SPACE, code)
+        as_bytes = np.where(code < 0x80, vocabulary.first_byte + code, -code - 1)
+        found.append((strange, np.ones(len(strange), np.int64), as_bytes, self.count[strange]))
+        self.count[strange] += 1
+        begin, length, ids, nth = (np.concatenate(x) for x in zip(*found))
         width = 1 + (code > 0x7F).astype(int) + (code > 0x7FF) + (code > 0xFFFF)
         score = vocabulary.score[np.maximum(ids, 0)]
         score[len(score) - len(strange) :] = vocabulary.unknown * width
 
-        left = self.end[begin] - begin
-        order = np.argsort(left * len(codes) + begin, kind="stable")  # nearest the word's end first; shorter options first
-        self.begin, self.length, self.ids = begin[order], length[order], ids[order]
-        score, left = score[order], left[order]
-        heads = np.flatnonzero(np.diff(self.begin, prepend=-1))
-        self.first = np.zeros(len(codes), np.int64)
-        self.first[self.begin[heads]] = heads
-        self.count = np.zeros(len(codes), np.int64)
-        self.count[self.begin[heads]] = np.diff(heads, append=len(order))
+        # Positions nearest their word's end come first; each one's options lie side by side.
+        left = self.end - np.arange(len(codes))
+        by_left = np.argsort(left.astype(np.uint16) if left.max(initial=0) < 1 << 16 else left, kind="stable")
+        heads = np.cumsum(self.count[by_left]) - self.count[by_left]
+        self.first = np.empty(len(codes), np.int64)
+        self.first[by_left] = heads
+        order = np.empty(len(begin), np.int64)
+        order[self.first[begin] + nth] = np.arange(len(begin))
+        self.begin, self.length, self.ids, score = begin[order], length[order], ids[order], score[order]
+        left = left[self.begin]
         rest = np.zeros(len(codes) + 1)  # log probability of all ways from a position to its word's end
         value = np.empty(len(order))
         after = self.begin + self.length
@@ -195,12 +262,14 @@ def _uniform(seeds: np.ndarray) -> np.ndarray:
 
 @dataclass
 class _Path:
-    """A finished segmentation: its options and their words; `noisy` holds, from decision `since` on, the
-    largest noisy value among the ways that differ first there, and `closed` the options used up there."""
+    """A finished segmentation: its options and their words. `noisy` holds, for each decision in `forks`, the
+    largest noisy value among the ways that differ first there; `closed` the options used up at decision
+    `since`, where this way left an earlier one."""
 
     options: np.ndarray
     words: np.ndarray
     before: np.ndarray  # log probability of all decisions before each one
+    forks: np.ndarray
     noisy: np.ndarray
     since: int
     value: float
@@ -217,10 +286,9 @@ def sample_segmentations(texts: list[str], seeds: np.ndarray, k: int, vocabulary
     The inclusion probability is that of a noisy value above the threshold, the first value left
     out; probability / inclusion probability weighs a sample for unbiased sums.
     """
-    number: dict[str, int] = {}
-    units = [[number.setdefault(w, len(number)) for w in re.findall(r" +[^ ]+| +$", " " + t)] for t in texts]
-    lattice = Lattice(list(number), vocabulary)
-    starts = [lattice.start[u] for u in map(np.array, units)]
+    letters, sizes, words_of = _distinct_words(texts)
+    lattice = Lattice(letters, sizes, vocabulary)
+    starts = [lattice.start[numbers] for numbers in words_of]
     paths: list[list[_Path]] = [[] for _ in texts]
     forks: list[tuple[int, _Path | None, int, int, float]] = [(i, None, -1, -1, 0.0) for i in range(len(texts))]
     for round_ in range(k):
@@ -240,14 +308,11 @@ def sample_segmentations(texts: list[str], seeds: np.ndarray, k: int, vocabulary
         options, counts = lattice.draw(np.concatenate(open_), np.concatenate(fresh))
         words = np.repeat(np.concatenate(names), counts)
         ends = np.cumsum(counts)[np.cumsum([len(x) for x in open_]) - 1]
-        place = np.arange(len(options)) - np.repeat(np.cumsum(counts) - counts, counts)  # within its word
-        own_seeds = np.repeat(_mixed(np.concatenate(fresh)), counts)
-        noise = np.log(-np.log(_uniform(own_seeds + place.astype(np.uint64) * _salt(1))))
         log_share = lattice.log_share[options]
         others = lattice.log_others[options]
         a = 0
         for (i, parent, fork, option, value), b in zip(forks, ends.tolist()):
-            own, own_words, own_others, own_noise = options[a:b], words[a:b], others[a:b], noise[a:b]
+            own, own_words, own_others = options[a:b], words[a:b], others[a:b]
             shares, closed = log_share[a:b], set()
             a = b
             if parent is None:
@@ -262,12 +327,9 @@ def sample_segmentations(texts: list[str], seeds: np.ndarray, k: int, vocabulary
                 shares = np.concatenate(([lattice.log_share[option]], shares))
                 before = np.concatenate((parent.before[:fork], parent.before[fork] + np.cumsum(shares) - shares))
                 own_others = np.concatenate(([np.log(left) if left else -np.inf], own_others))
-                extra = _uniform(seeds[i : i + 1] + _salt(round_ + 1))
-                own_noise = np.concatenate((np.log(-np.log(extra)), own_noise))
-            # Largest of a subtree's noisy values, given that it lies below the winner's.
             since = max(fork, 0)
-            noisy = -np.logaddexp(-value, own_noise - before[since:] - own_others)
-            paths[i].append(_Path(own, own_words, before, noisy, since, value, closed))
+            at, noisy = _beside(before[since:] + own_others, value, _mixed(seeds[i : i + 1] ^ _salt(round_ + 1)), k)
+            paths[i].append(_Path(own, own_words, before, since + at, noisy, since, value, closed))
         forks = []
         for i, found in enumerate(paths):
             if len(found) == round_ + 1:
@@ -280,13 +342,25 @@ def sample_segmentations(texts: list[str], seeds: np.ndarray, k: int, vocabulary
     return [[_result(p, thresholds.get(i), lattice, vocabulary) for p in found] for i, found in enumerate(paths)]
 
 
+def _beside(likely: np.ndarray, value: float, seed: np.ndarray, k: int) -> tuple[np.ndarray, np.ndarray]:
+    """The largest noisy value in each subtree beside a path, given that it lies below the path's own `value`.
+
+    likely: log probability of each subtree. At most k of them are ever opened, best first, so one that
+    the noise cannot lift above k others is left out. Returns the subtrees' places and values.
+    """
+    least = np.partition(likely, -k)[-k] - NOISE_SPAN if len(likely) > k else -np.inf
+    at = np.flatnonzero(likely >= least)
+    noise = np.log(-np.log(_uniform(seed + at.astype(np.uint64) * _salt(1))))
+    return at, -np.logaddexp(-value, noise - likely[at])
+
+
 def _fork(i: int, path: _Path, lattice: Lattice, seed: np.ndarray, take: bool) -> tuple[int, _Path, int, int, float]:
     """Open the best subtree beside a path: pick another option there in proportion to the rest."""
     place = int(path.noisy.argmax())
-    value, fork = float(path.noisy[place]), path.since + place
+    value, fork = float(path.noisy[place]), int(path.forks[place])
     chosen = int(path.options[fork])
     if take:
-        closed = {chosen, *(path.closed if place == 0 else ())}
+        closed = {chosen, *(path.closed if fork == path.since else ())}
         first = int(lattice.first[lattice.begin[chosen]])
         options = [o for o in range(first, first + int(lattice.count[lattice.begin[chosen]])) if o not in closed]
         shares = np.cumsum(lattice.share[options])
@@ -301,7 +375,7 @@ def _result(path: _Path, threshold: float | None, lattice: Lattice, vocabulary:
         pieces = []
         for x in ids.tolist():
             code = -x - 1
-            raw = chr(SPACE if code == LITERAL_SPACE else code).encode("utf-8", "surrogatepass") if x < 0 else b""
+            raw = chr(code).encode("utf-8", "surrogatepass") if x < 0 else b""
             pieces += [vocabulary.first_byte + b for b in raw] if x < 0 else [x]
         ids = np.array(pieces)
     log_p = path.log_probability(lattice)
@@ -382,7 +456,7 @@ def _rows(ids: list, seeds: list[int], texts: list[str], k: int, vocabulary: Voc
             pa.array(sizes, pa.int32()),
             pa.array([s[1] for _, _, s, _ in flat], pa.float64()),
             pa.array([s[2] for _, _, s, _ in flat], pa.float64()),
-            pa.array([decode(s[0], vocabulary) == t for _, _, s, t in flat], pa.bool_()),
+            pa.array([_bytes(s[0], vocabulary) == b" " + t.encode() for _, _, s, t in flat], pa.bool_()),
         ],
         schema=OUTPUT,
     )

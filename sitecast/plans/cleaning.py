@@ -356,6 +356,16 @@ def approx_location_count(spark: SparkSession, tables_dir: str, params: Params =
     return kept.agg(F.approx_count_distinct(LOCATION_COL, rsd=0.01).cast("bigint").alias("locations"))
 
 
+def kept_deliveries(spark: SparkSession, tables_dir: str, params: Params = Params()) -> DataFrame:
+    """Every kept row of the log as its clean event, with when (`ingested_at`) and by which file it was delivered."""
+    raw = ev.normalize_columns(raw_incidents(spark, tables_dir))
+    keyed = ev.with_key_status(raw, params)
+    cols = [F.col("parsed_date").alias(DATE_COL), F.col(LOCATION_COL)]
+    for c in CATEGORY_COLUMNS:
+        cols.append(F.coalesce(ev._string_or_null(raw, c, params), F.lit("Unknown")).alias(c))
+    return keyed.filter(~F.col("missing_date") & ~F.col("missing_location")).select(*cols, "ingested_at", "source_file")
+
+
 def arrival_delay_profile(spark: SparkSession, tables_dir: str, params: Params = Params()) -> DataFrame:
     """How quickly clean events arrive, per delivering feed and incident year.
 
@@ -366,14 +376,7 @@ def arrival_delay_profile(spark: SparkSession, tables_dir: str, params: Params =
     than 30 days, and the median and maximum delay in days. Tells how long a
     year must settle before its counts are complete enough to train on.
     """
-    raw = ev.normalize_columns(raw_incidents(spark, tables_dir))
-    keyed = ev.with_key_status(raw, params)
-    cols = [F.col("parsed_date").alias(DATE_COL), F.col(LOCATION_COL)]
-    for c in CATEGORY_COLUMNS:
-        cols.append(F.coalesce(ev._string_or_null(raw, c, params), F.lit("Unknown")).alias(c))
-    kept = keyed.filter(~F.col("missing_date") & ~F.col("missing_location")).select(
-        *cols, "ingested_at", "source_file"
-    )
+    kept = kept_deliveries(spark, tables_dir, params)
     first = kept.groupBy(*EVENT_COLUMNS).agg(
         F.min("ingested_at").alias("arrived_at"),
         F.min_by("source_file", F.struct("ingested_at", "source_file")).alias("first_file"),

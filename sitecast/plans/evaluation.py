@@ -313,3 +313,62 @@ SELECT location_name, COUNT(*) AS forecasts, AVG(CAST(actual AS DOUBLE) - predic
   AVG(CASE WHEN actual < predicted THEN 1.0 ELSE 0.0 END) AS share_over_forecast
 FROM p GROUP BY location_name
 """
+
+
+def forecast_intervals(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """A range for every published forecast that should hold the actual count in 8 of 10 cases.
+
+    The range follows from the 10 % and 90 % quantiles of the log errors of all forecasts for
+    earlier years; without any, it is null. Equal errors are counted before the exact quantiles are taken.
+    """
+    published = published_counts(spark, tables_dir).filter(F.col("predicted").isNotNull())
+    years = pn.observed_years(published.select(F.col("target_year").alias("year")))
+    error = F.log1p(F.col("actual").cast("double")) - F.log1p(F.col("predicted").cast("double"))
+    errors = forecast_pairs(spark, tables_dir).groupBy("target_year", error.alias("error")).agg(F.count(F.lit(1)).alias("n"))
+    later = F.filter(F.array(*map(F.lit, years)).cast("array<int>"), lambda y: y > F.col("target_year"))
+    quantiles = (
+        errors.select(F.explode(later).alias("target_year"), "error", "n")
+        .groupBy("target_year")
+        .agg(F.percentile("error", [0.1, 0.9], F.col("n")).alias("q"))
+    )
+    bound = lambda i: F.greatest(F.lit(0.0), (1 + F.col("predicted")) * F.exp(F.col("q")[i]) - 1)
+    return published.join(quantiles, "target_year", "left").select(
+        "run_id",
+        LOCATION_COL,
+        "target_year",
+        "predicted",
+        F.when(F.col("q").isNotNull(), bound(0)).alias("lower"),
+        F.when(F.col("q").isNotNull(), bound(1)).alias("upper"),
+    )
+
+
+def interval_coverage(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per run, the share of actual counts that lie inside their forecast's range."""
+    ranges = forecast_intervals(spark, tables_dir).filter("lower IS NOT NULL").drop("predicted")
+    pairs = forecast_pairs(spark, tables_dir).join(ranges, ["run_id", LOCATION_COL, "target_year"])
+    inside = F.col("actual").between(F.col("lower"), F.col("upper"))
+    return pairs.groupBy("run_id").agg(F.count(F.lit(1)).alias("forecasts"), F.avg(inside.cast("int")).alias("share_inside"))
+
+
+def publish_anonymised(spark: SparkSession, tables_dir: str, output_dir: str, names_dir: str, secret: str) -> DataFrame:
+    """Publish forecasts and yearly counts with identifiers in place of location names.
+
+    Writes CSV files under `output_dir`/forecasts and `output_dir`/counts and the list of
+    identifiers and names to `names_dir`, which is not for publication; all are replaced.
+    The same secret gives a location the same identifier everywhere. Returns the forecasts.
+    """
+    location_id = F.sha2(F.concat(F.lit(secret), F.col(LOCATION_COL)), 256).alias("location_id")
+    forecasts = published_counts(spark, tables_dir).filter(F.col("predicted").isNotNull())
+    counts = materialize(pn.location_year_counts(clean_events(spark, tables_dir)))
+    measures = [c for c in counts.columns if c != LOCATION_COL]
+    forecasts.select("run_id", location_id, "target_year", "predicted").write.mode("overwrite").csv(f"{output_dir}/forecasts", header=True)
+    counts.select(location_id, *measures).write.mode("overwrite").csv(f"{output_dir}/counts", header=True)
+    names = forecasts.select(LOCATION_COL).union(counts.select(LOCATION_COL)).distinct()
+    names.select(location_id, LOCATION_COL).write.mode("overwrite").parquet(names_dir)
+    schema = "run_id bigint, location_id string, target_year int, predicted bigint"
+    return spark.read.schema(schema).csv(f"{output_dir}/forecasts", header=True)
+
+
+def anonymised_forecasts(spark: SparkSession, tables_dir: str, secret: str = "release-1") -> DataFrame:
+    """All published forecasts without location names, written under the shared folder."""
+    return publish_anonymised(spark, tables_dir, work_dir(spark, "anonymised"), work_dir(spark, "location-names"), secret)

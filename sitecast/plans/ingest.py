@@ -7,9 +7,10 @@ import logging
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from sitecast.config import EVENT_COLUMNS, NA_TOKENS
+from sitecast.config import EVENT_COLUMNS, NA_TOKENS, Params
+from sitecast.operators import events as ev
 from sitecast.sources import csv_exports as cx
-from sitecast.sources.tables import read_table, work_dir
+from sitecast.sources.tables import read_table, table_path, work_dir
 
 log = logging.getLogger(__name__)
 
@@ -124,3 +125,26 @@ def import_to(lines: DataFrame, output_dir: str) -> DataFrame:
 def import_csv_exports(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Raw event rows imported from the CSV exports (written under the shared folder)."""
     return import_to(_lines(spark, tables_dir), work_dir(spark, "csv_import"))
+
+
+def merge_sources_to(log_rows: DataFrame, export_rows: DataFrame, output_dir: str, params: Params = Params()) -> DataFrame:
+    """Write one clean event table from two sources of raw event rows, and return it.
+
+    Each event appears once, with the number of kept rows that each source delivered. The table
+    is `incident_events` in `output_dir` (replaced), so every job can run on that folder.
+    """
+    sources = [("log_rows", log_rows), ("export_rows", export_rows)]
+    kept = [ev.kept_filled_events(ev.normalize_columns(rows), params).withColumn("source", F.lit(name)) for name, rows in sources]
+    counts = [F.count_if(F.col("source") == name).alias(name) for name, _ in sources]
+    path = table_path(output_dir, "incident_events")
+    kept[0].unionByName(kept[1]).groupBy(*EVENT_COLUMNS).agg(*counts).write.mode("overwrite").parquet(path)
+    merged = log_rows.sparkSession.read.parquet(path)
+    only = merged.agg(F.count_if(F.col("export_rows") == 0), F.count_if(F.col("log_rows") == 0)).first()
+    log.info("merged events in %s: %d only in the log, %d only in the exports", path, *only)
+    return merged
+
+
+def merge_event_sources(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The incident log and the legacy exports as one clean event table that says where each event was delivered."""
+    exports = import_csv_exports(spark, tables_dir)
+    return merge_sources_to(read_table(spark, tables_dir, "incident_events"), exports, work_dir(spark, "merged_events"))

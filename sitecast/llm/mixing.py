@@ -2,11 +2,21 @@
 
 from __future__ import annotations
 
+import logging
+from functools import reduce
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from sitecast.llm.storage import stored
 
+log = logging.getLogger(__name__)
+
+# Raking ends when PATIENCE sweeps in a row have not lowered the largest error by LEAST_GAIN of it.
+LEAST_GAIN = 0.001
+PATIENCE = 3
+LISTED = 20  # missed targets that are logged
+
 # First match names a document's topic; all else is prose.
 TOPICS = {
     "legal": r"(?i)licen[sc]ed? under|all rights reserved|copyright",
@@ -33,14 +43,15 @@ def calibrate(
     keep: float = 0.7,
     evenness: float = 0.3,
     tolerance: float = 0.02,
-    sweeps: int = 5,
 ) -> DataFrame:
     """Sampling probability of every combination of the dimensions' values.
 
     Targets: of all tokens the share `keep` is wanted; within a dimension a value's share is
     proportional to its tokens to the power 1 - evenness, so that rare values gain, up to all they have. The tokens
     of every combination are raked to these marginals, one dimension after the other, never above
-    what there is, until no factor is off by more than `tolerance` or `sweeps` have passed.
+    what there is, until no marginal is off by more than `tolerance`. Targets that contradict each
+    other cannot all be met: raking then ends when the largest error no longer shrinks, and the
+    targets missed most are logged.
 
     Returns one row per combination: key_<dimension> for each, tokens, wanted and probability.
     Null is a value like any other. Combinations without tokens are kept whole. The table of
@@ -53,28 +64,49 @@ def calibrate(
     )
     total = cells.agg(F.sum("tokens")).first()[0] or 0.0
     targets = {key: _targets(cells.groupBy(key).agg(F.sum("tokens").alias("has")), total * keep, 1 - evenness) for key in keys}
-    for _ in range(sweeps):
-        current = cells.withColumn("off", F.lit(0.0))
+    best, stalled = float("inf"), 0
+    while True:
+        errors = _errors(cells, targets)
+        error = errors.agg(F.max("error")).first()[0] or 0.0
+        stalled = 0 if error < best * (1 - LEAST_GAIN) else stalled + 1
+        best = min(best, error)
+        if error <= tolerance or stalled == PATIENCE:
+            break
         for key in keys:
             factors = (
-                current.groupBy(key)
+                cells.groupBy(key)
                 .agg(F.sum("wanted").alias("now"))
                 .join(targets[key], key)
                 .select(key, F.coalesce(F.try_divide("target", "now"), F.lit(1.0)).alias("factor"))
             )
-            current = current.join(factors, key).select(
-                *keys,
-                "tokens",
-                F.least("tokens", F.col("wanted") * F.col("factor")).alias("wanted"),
-                F.greatest("off", F.abs(F.col("factor") - 1)).alias("off"),
+            cells = cells.join(factors, key).select(
+                *keys, "tokens", F.least("tokens", F.col("wanted") * F.col("factor")).alias("wanted")
             )
-        current = stored(current, "mixture")
-        cells = current.drop("off")
-        if (current.agg(F.max("off")).first()[0] or 0.0) <= tolerance:
-            break
+        cells = stored(cells, "mixture")
+    if error > tolerance:
+        for row in errors.filter(F.col("error") > tolerance).orderBy(F.desc("error")).limit(LISTED).collect():
+            log.warning("Target of %s %s cannot be met: %.0f tokens wanted, %.0f sampled", row["key"], row["value"], row["target"], row["now"])
     return cells.withColumn("probability", F.coalesce(F.try_divide("wanted", "tokens"), F.lit(1.0)))
 
 
+def _errors(cells: DataFrame, targets: dict[str, DataFrame]) -> DataFrame:
+    """How far every value of every dimension is from its target, as a share of the target."""
+    each = [
+        cells.groupBy(key)
+        .agg(F.sum("wanted").alias("now"))
+        .join(target, key)
+        .select(
+            F.lit(key.removeprefix("key_")).alias("key"),
+            F.col(key).alias("value"),
+            "target",
+            "now",
+            F.coalesce(F.abs(F.try_divide("now", "target") - 1), F.lit(0.0)).alias("error"),
+        )
+        for key, target in targets.items()
+    ]
+    return reduce(DataFrame.unionByName, each)
+
+
 def _targets(values: DataFrame, total: float, power: float) -> DataFrame:
     """Tokens wanted of each value: in proportion to a power of what it has, at most all of it, `total` together.
 

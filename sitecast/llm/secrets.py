@@ -44,12 +44,14 @@ def find_secrets(
     text_col: str = "text",
     repository: Column | None = None,
     owner: Column | None = None,
-    few_owners: int = 1,
+    few_owners: int = 3,
 ) -> DataFrame:
     """Credentials of every document with a verdict from the whole corpus.
 
-    Each candidate's value is hashed and counted over distinct repositories and owners.
-    One that more than `few_owners` owners publish is a widely copied example; the rest
+    Each candidate's value is hashed and counted over the distinct repositories and owners that
+    publish it in documents of their own: copies of one document speak for one owner, as a leak
+    that was copied is still a leak. A document that holds nothing but the value is not taken for
+    a copy. A value that more than `few_owners` owners publish is a widely copied example; the rest
     look live. Candidates of a known format are always reported; unnamed (opaque) tokens
     only if they look live and lie outside the others.
 
@@ -64,6 +66,8 @@ def find_secrets(
             F.col(id_col).alias("doc_id"),
             F.coalesce(F.xxhash64(repository if repository is not None else F.col("source")), F.lit(0)).alias("repository"),
             F.coalesce(F.xxhash64(owner if owner is not None else F.col("source")), F.lit(0)).alias("owner"),
+            F.xxhash64(text_col).alias("document"),
+            F.length(F.trim(text_col)).alias("size"),
             F.transform(
                 candidates(F.coalesce(F.col(text_col), F.lit(""))),
                 lambda s: F.struct(
@@ -77,9 +81,15 @@ def find_secrets(
         ),
         "secret-candidates",
     )
-    found = rows.filter(F.size("found") > 0).select("row", "repository", "owner", F.explode("found").alias("s"))
+    found = rows.filter(F.size("found") > 0).select("row", "repository", "owner", "document", "size", F.explode("found").alias("s"))
+    bare = F.col("s.end") - F.col("s.start") == F.col("size")
+    publisher = F.struct("owner", "repository")
     spread = (
-        found.select("s.hash", "repository", "owner")
+        found.select("s.hash", "repository", "owner", F.when(bare, F.xxhash64(publisher)).otherwise(F.col("document")).alias("document"))
+        .groupBy("hash", "document")
+        # Any one publisher of a copied document will do, but not the same one for every document.
+        .agg(F.min(F.struct(F.xxhash64("document", "owner", "repository"), "owner", "repository")).alias("first"))
+        .select("hash", "first.owner", "first.repository")
         .distinct()
         .groupBy("hash", "owner")
         .agg(F.count("*").alias("n"))

@@ -17,11 +17,22 @@ HEX_DIGITS = r"(?<![0-9a-f])[0-9a-f]{24,}+"
 # Unnamed tokens: long runs of key characters. Only those that mix cases and digits and belong to few owners count.
 OPAQUE = r"(?<![A-Za-z0-9+/_=-])[A-Za-z0-9+/_=-]{28,200}+(?![A-Za-z0-9+/_=-])"
 
+NAME = r"^[A-Za-z_][A-Za-z0-9_-]*+=(?=[^=])"  # before an unnamed token's value
+
 
 def _mixed(value: Column) -> Column:
     return value.rlike("[0-9].*[0-9].*[0-9]") & value.rlike("[A-Z]") & value.rlike("[a-z]")
 
 
+def _credential(span: Column) -> Column:
+    """What a span holds without the name it is assigned to, so that it is the same under every name and spelling."""
+    return (
+        F.when(span["kind"] == "assign", F.regexp_extract(span["value"], ASSIGNMENT, 2))
+        .when(span["kind"] == "opaque", F.regexp_replace(span["value"], NAME, ""))
+        .otherwise(span["value"])
+    )
+
+
 def candidates(text: Column) -> Column:
     """Every credential candidate of a text: spans of kind assign, access, hex and opaque."""
     return F.concat(
@@ -75,7 +86,7 @@ def find_secrets(
                     s["rank"].alias("rank"),
                     s["end"].alias("end"),
                     s["kind"].alias("kind"),
-                    F.sha2(F.regexp_extract(s["value"], r"([A-Za-z0-9+/_.=-]+)$", 1), 256).alias("hash"),
+                    F.sha2(_credential(s), 256).alias("hash"),
                 ),
             ).alias("found"),
         ),

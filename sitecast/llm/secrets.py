@@ -15,7 +15,7 @@ ASSIGNMENT = (
 ACCESS_KEY = r"AKIA[A-Z0-9]{16,}+"
 HEX_DIGITS = r"(?<![0-9a-f])[0-9a-f]{24,}+"
 # Unnamed tokens: long runs of key characters. Only those that mix cases and digits and belong to few owners count.
-OPAQUE = r"(?<![A-Za-z0-9+/_=-])[A-Za-z0-9+/_=-]{28,200}+(?![A-Za-z0-9+/_=-])"
+OPAQUE = r"(?<![A-Za-z0-9+/_=-])[A-Za-z0-9+/_=-]{28,}+"
 
 NAME = r"^[A-Za-z_][A-Za-z0-9_-]*+=(?=[^=])"  # before an unnamed token's value
 

@@ -119,7 +119,8 @@ def near_vectors(
     similarity. Returns one row per input row: vec_id, n_links (other rows linked directly),
     component_id (smallest id reachable through links) and kept (whether that is its own).
     A null label or vector, one that is empty, all zero or holds a null, NaN or infinite
-    component, and one whose length is not the most frequent in the sample, links with nothing.
+    component links with nothing. Vectors of different lengths are not linked; each length has an
+    index of its own.
     Equal vectors are compared once, so a large group of copies costs no more than one vector.
     """
     valid = (
@@ -134,13 +135,12 @@ def near_vectors(
         rows.filter("valid").groupBy("label", "vector").agg(F.min("vec_id").alias("id"), F.count("*").alias("copies")),
         "distinct-vectors",
     )
-    chosen = distinct.select("vector").orderBy(F.xxhash64("vector")).limit(params.sample).toPandas()["vector"]
-    if chosen.empty:
+    totals = {r["width"]: r["count"] for r in distinct.groupBy(F.size("vector").alias("width")).count().collect()}
+    if not totals:
         return rows.select("vec_id", F.lit(0).cast("long").alias("n_links"), F.col("vec_id").alias("component_id"), F.lit(True).alias("kept"))
-    width = int(chosen.map(len).mode()[0])
-    index = fit_index(_unit(chosen[chosen.map(len) == width]), distinct.count(), params)
+    indexes = {width: _index_of(distinct.filter(F.size("vector") == width), width, total, params) for width, total in totals.items()}
 
-    met = stored(_compare(distinct.filter(F.size("vector") == width), index, params), "vector-links")
+    met = stored(_compare(distinct, indexes, params), "vector-links")
     counts = met.filter("other IS NULL").groupBy("id").agg(F.sum("links").alias("links"))
     groups = connected_components(met.filter("other IS NOT NULL"), "id", "other")
     summed = (
@@ -162,26 +162,35 @@ def near_vectors(
     return linked.unionByName(alone).withColumn("kept", F.col("vec_id").eqNullSafe(F.col("component_id")))
 
 
-def _compare(distinct: DataFrame, index: MultiIndex, params: IndexParams) -> DataFrame:
-    """Compare the vectors that meet in a cell: rows (id, links) to be summed, and links (id, other)
+def _index_of(vectors: DataFrame, width: int, total: int, params: IndexParams) -> MultiIndex:
+    """Index for `total` vectors of one length; so few that they fill a single cell need no sample."""
+    if round((total / params.cell_rows) ** 0.5) <= 1:
+        return MultiIndex(np.zeros((1, width // 2)), np.zeros((1, width - width // 2)))
+    chosen = vectors.select("vector").orderBy(F.xxhash64("vector")).limit(params.sample).toPandas()["vector"]
+    return fit_index(_unit(chosen), total, params)
+
+
+def _compare(distinct: DataFrame, indexes: dict[int, MultiIndex], params: IndexParams) -> DataFrame:
+    """Compare the vectors that meet in a cell of the index for their length: rows (id, links) to be summed, and links (id, other)
     that connect whatever is linked.
 
     A cell's residents and visitors are dealt into blocks, and every block of visitors meets every
     block of residents in a task of its own, so no task grows with the cell. A pair that meets in
     both vectors' cells counts in the lower-numbered one.
     """
-    shared = distinct.sparkSession.sparkContext.broadcast(index)
+    shared = distinct.sparkSession.sparkContext.broadcast(indexes)
 
     def visiting(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
-            if len(batch):
-                unit = _unit(batch["vector"])
-                cells = shared.value.nearest_cells(unit, shared.value.visits).astype("<i4")
+            for width, same in batch.groupby(batch["vector"].map(len)):
+                unit, index = _unit(same["vector"]), shared.value[width]
+                cells = index.nearest_cells(unit, index.visits).astype("<i4")
                 yield pd.DataFrame(
                     {
-                        "label": batch["label"],
-                        "id": batch["id"],
-                        "copies": batch["copies"],
+                        "label": same["label"],
+                        "width": width,
+                        "id": same["id"],
+                        "copies": same["copies"],
                         "unit": [u.tobytes() for u in unit],
                         "visits": [c.tobytes() for c in cells],
                         "cells": list(cells),
@@ -191,20 +200,22 @@ def _compare(distinct: DataFrame, index: MultiIndex, params: IndexParams) -> Dat
     label_type = distinct.schema["label"].dataType.simpleString()
     placed = stored(
         distinct.mapInPandas(
-            visiting, f"label {label_type}, id long, copies long, unit binary, visits binary, cells array<int>"
+            visiting, f"label {label_type}, width int, id long, copies long, unit binary, visits binary, cells array<int>"
         ),
         "placed-vectors",
     )
-    calls = placed.select("label", F.posexplode("cells").alias("rank", "cell"))
+    calls = placed.select("label", "width", F.posexplode("cells").alias("rank", "cell"))
     blocks = lambda n: F.ceil(n / params.block).cast("int")
-    sizes = calls.groupBy("label", "cell").agg(
+    sizes = calls.groupBy("label", "width", "cell").agg(
         blocks(F.count("*")).alias("visitor_blocks"), blocks(F.count_if(F.col("rank") == 0)).alias("resident_blocks")
     )
     sizes = sizes.filter("resident_blocks > 0")
-    visitors = placed.select("label", "id", "copies", "unit", "visits", F.posexplode("cells").alias("rank", "cell")).join(sizes, ["label", "cell"])
+    visitors = placed.select("label", "width", "id", "copies", "unit", "visits", F.posexplode("cells").alias("rank", "cell")).join(
+        sizes, ["label", "width", "cell"]
+    )
     own = lambda n: F.pmod(F.xxhash64("id"), F.col(n)).cast("int")
     other = lambda n: F.explode(F.sequence(F.lit(0), F.col(n) - 1))
-    columns = ["label", "cell", "id", "copies", "unit", "visits"]
+    columns = ["label", "width", "cell", "id", "copies", "unit", "visits"]
     meeting = visitors.select(*columns, F.lit(False).alias("resident"), own("visitor_blocks").alias("v"), other("resident_blocks").alias("r")).unionByName(
         visitors.filter("rank = 0").select(*columns, F.lit(True).alias("resident"), own("resident_blocks").alias("r"), other("visitor_blocks").alias("v"))
     )
@@ -234,4 +245,4 @@ def _compare(distinct: DataFrame, index: MultiIndex, params: IndexParams) -> Dat
             }
         )
 
-    return meeting.groupBy("label", "cell", "v", "r").applyInPandas(compared, "id long, other long, links long")
+    return meeting.groupBy("label", "width", "cell", "v", "r").applyInPandas(compared, "id long, other long, links long")

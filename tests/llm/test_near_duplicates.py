@@ -59,6 +59,19 @@ def test_crowded_keys_lose_no_link(spark):
     assert {i: found.get(i, i) for i in signed} == _groups(list(signed), lambda a, b: far(a, b) <= 2)
 
 
+def test_vectors_of_every_length_are_linked(spark):
+    rng = np.random.default_rng(4)
+    rows = []
+    for width, count in ((16, 30), (7, 10), (1, 2)):
+        for v in rng.normal(size=(count, width)):
+            rows += [(len(rows), abs(v).tolist(), 1), (len(rows) + 1, (abs(v) * 2 + 0.001).tolist(), 1)]
+    table = spark.createDataFrame(rows, "vec_id long, embedding array<double>, label int")
+    got = {r.vec_id: r.n_links for r in embeddings.near_vectors(table).collect()}
+    unit = {i: np.array(v) / np.linalg.norm(v) for i, v, _ in rows}
+    linked = lambda a, b: a != b and len(unit[a]) == len(unit[b]) and unit[a] @ unit[b] >= 0.93
+    assert got == {i: sum(linked(i, j) for j in unit) for i in unit} and min(got.values()) > 0
+
+
 def test_embedding_links(spark):
     rng = np.random.default_rng(2)
     base = rng.normal(size=(40, 16))

@@ -20,7 +20,7 @@ LISTED = 20  # missed targets that are logged
 # First match names a document's topic; all else is prose.
 TOPICS = {
     "legal": r"(?i)licen[sc]ed? under|all rights reserved|copyright",
-    "contact": r"@[A-Za-z0-9-]+\.|\+[0-9]",
+    "contact": r"@[A-Za-z0-9-]+\.|\+[0-9]|<EMAIL>|<PHONE>",  # as written, or redacted
     "table": r"\x20\|\x20",
 }
 

@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from sitecast.llm import (
     chat,
     embeddings,
+    hard_negatives,
     mixing,
     pii,
     quality_model,
@@ -15,6 +16,8 @@ from sitecast.llm import (
     secrets,
     segmentation,
     simhash,
+    token_alignment,
+    token_lengths,
     warc,
 )
 from sitecast.sources.tables import read_table, work_dir
@@ -80,3 +83,20 @@ def sampled_tokens(spark: SparkSession, tables_dir: str) -> DataFrame:
 def personal_data(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Personal data in every document."""
     return pii.personal_data_report(read_table(spark, tables_dir, "documents"))
+
+
+def token_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Number of tokens of every document, and whether it exceeds a context of 1,024."""
+    return token_lengths.count_tokens(read_table(spark, tables_dir, "documents"))
+
+
+def mined_negatives(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Hard negatives for every fiftieth embedding; every seventh first takes the next label, as if it were mislabelled."""
+    vectors = read_table(spark, tables_dir, "embeddings")
+    moved = F.when(F.col("vec_id") % 7 == 0, (F.col("label") + 1) % 10).otherwise(F.col("label"))
+    return hard_negatives.hard_negatives(vectors.withColumn("label", moved), F.col("vec_id") % 50 == 0)
+
+
+def token_groups(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """How the tokens of two public tokenizers line up in every document."""
+    return token_alignment.align_tokens(read_table(spark, tables_dir, "documents"))

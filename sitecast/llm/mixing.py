@@ -5,7 +5,7 @@ from __future__ import annotations
 import logging
 from functools import reduce
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Observation
 from pyspark.sql import functions as F
 
 from sitecast.llm.storage import stored
@@ -49,7 +49,7 @@ def calibrate(
     Targets: of all tokens the share `keep` is wanted; within a dimension a value's share is
     proportional to its tokens to the power 1 - evenness, so that rare values gain, up to all they have. The tokens
     of every combination are raked to these marginals, one dimension after the other, never above
-    what there is, until no marginal is off by more than `tolerance`. Targets that contradict each
+    what there is, until none is off by more than `tolerance` when its turn comes. Targets that contradict each
     other cannot all be met: raking then ends when the largest error no longer shrinks, and the
     targets missed most are logged.
 
@@ -63,48 +63,50 @@ def calibrate(
         "wanted", F.col("tokens") * keep
     )
     total = cells.agg(F.sum("tokens")).first()[0] or 0.0
-    targets = {key: _targets(cells.groupBy(key).agg(F.sum("tokens").alias("has")), total * keep, 1 - evenness) for key in keys}
+    for key in keys:
+        values = cells.groupBy(key).agg(F.sum("tokens").alias("has"))
+        cells = cells.join(_targets(values, total * keep, 1 - evenness).withColumnRenamed("target", _target(key)), key)
+    cells = stored(cells, "mixture")
     best, stalled = float("inf"), 0
     while True:
-        errors = _errors(cells, targets)
-        error = errors.agg(F.max("error")).first()[0] or 0.0
+        error = 0.0
+        for key in keys:
+            cells, off = _adjusted(cells, key)
+            error = max(error, off)
         stalled = 0 if error < best * (1 - LEAST_GAIN) else stalled + 1
         best = min(best, error)
         if error <= tolerance or stalled == PATIENCE:
             break
-        for key in keys:
-            factors = (
-                cells.groupBy(key)
-                .agg(F.sum("wanted").alias("now"))
-                .join(targets[key], key)
-                .select(key, F.coalesce(F.try_divide("target", "now"), F.lit(1.0)).alias("factor"))
-            )
-            cells = cells.join(factors, key).select(
-                *keys, "tokens", F.least("tokens", F.col("wanted") * F.col("factor")).alias("wanted")
-            )
-        cells = stored(cells, "mixture")
     if error > tolerance:
-        for row in errors.filter(F.col("error") > tolerance).orderBy(F.desc("error")).limit(LISTED).collect():
+        missed = reduce(DataFrame.unionByName, [_marginals(cells, key) for key in keys]).filter(F.col("error") > tolerance)
+        for row in missed.orderBy(F.desc("error")).limit(LISTED).collect():
             log.warning("Target of %s %s cannot be met: %.0f tokens wanted, %.0f sampled", row["key"], row["value"], row["target"], row["now"])
-    return cells.withColumn("probability", F.coalesce(F.try_divide("wanted", "tokens"), F.lit(1.0)))
-
-
-def _errors(cells: DataFrame, targets: dict[str, DataFrame]) -> DataFrame:
-    """How far every value of every dimension is from its target, as a share of the target."""
-    each = [
-        cells.groupBy(key)
-        .agg(F.sum("wanted").alias("now"))
-        .join(target, key)
-        .select(
-            F.lit(key.removeprefix("key_")).alias("key"),
-            F.col(key).alias("value"),
-            "target",
-            "now",
-            F.coalesce(F.abs(F.try_divide("now", "target") - 1), F.lit(0.0)).alias("error"),
-        )
-        for key, target in targets.items()
-    ]
-    return reduce(DataFrame.unionByName, each)
+    return cells.select(*keys, "tokens", "wanted", F.coalesce(F.try_divide("wanted", "tokens"), F.lit(1.0)).alias("probability"))
+
+
+def _target(key: str) -> str:
+    return key.replace("key_", "target_", 1)
+
+
+def _marginals(cells: DataFrame, key: str) -> DataFrame:
+    """For every value of one dimension: its target, what is wanted of it now, and how far that is off, as a share of the target."""
+    sums = cells.groupBy(F.col(key).alias("value")).agg(F.max(_target(key)).alias("target"), F.sum("wanted").alias("now"))
+    off = F.coalesce(F.abs(F.try_divide("now", "target") - 1), F.lit(0.0))
+    return sums.select(F.lit(key.removeprefix("key_")).alias("key"), "value", "target", "now", off.alias("error"))
+
+
+def _adjusted(cells: DataFrame, key: str) -> tuple[DataFrame, float]:
+    """Scale the cells to the targets of one dimension; also returns how far the worst value was off.
+
+    Written after every dimension: each later one reads the cells twice, which would double the work before it.
+    """
+    factors = _marginals(cells, key).select(
+        F.col("value").alias(key), F.coalesce(F.try_divide("target", "now"), F.lit(1.0)).alias("factor"), "error"
+    )
+    worst = Observation()
+    scaled = cells.join(factors, key).observe(worst, F.max("error").alias("error"))
+    scaled = scaled.withColumn("wanted", F.least("tokens", F.col("wanted") * F.col("factor"))).select(*cells.columns)
+    return stored(scaled, "mixture"), worst.get["error"] or 0.0
 
 
 def _targets(values: DataFrame, total: float, power: float) -> DataFrame:

@@ -109,6 +109,12 @@ def kept_filled_events(raw: DataFrame, params: Params = Params()) -> DataFrame:
     return kept_filled_events_from_keyed(with_key_status(raw, params), raw, params)
 
 
+def kept_deliveries(raw: DataFrame, params: Params = Params()) -> DataFrame:
+    """Every kept row as its event, with when (`ingested_at`) and by which file (`source_file`) it was delivered."""
+    raw = normalize_columns(raw)
+    return kept_filled_events_from_keyed(with_key_status(raw, params), raw, params, "ingested_at", "source_file")
+
+
 def dedup_events(events: DataFrame) -> DataFrame:
     """One row per distinct event. The aggregate combines copies map-side before the
     shuffle, so a large group of repeats never lands whole in one task."""
@@ -202,12 +208,14 @@ def prepare_events_to(raw: DataFrame, output_path: str, params: Params = Params(
     )
 
 
-def kept_filled_events_from_keyed(keyed: DataFrame, raw: DataFrame, params: Params = Params()) -> DataFrame:
-    """Same as kept_filled_events, starting from rows that already carry key status."""
+def kept_filled_events_from_keyed(
+    keyed: DataFrame, raw: DataFrame, params: Params = Params(), *others: str
+) -> DataFrame:
+    """Same as kept_filled_events, starting from rows that already carry key status; `others` are kept as they are."""
     cols = [F.col("parsed_date").alias(DATE_COL), F.col(LOCATION_COL).cast("string").alias(LOCATION_COL)]
     for name in CATEGORY_COLUMNS:
         cols.append(F.coalesce(_string_or_null(raw, name, params), F.lit(UNKNOWN)).alias(name))
-    return keyed.filter(~F.col("missing_date") & ~F.col("missing_location")).select(*cols)
+    return keyed.filter(~F.col("missing_date") & ~F.col("missing_location")).select(*cols, *others)
 
 
 def read_clean_events(spark, path: str) -> DataFrame:

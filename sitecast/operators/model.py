@@ -165,10 +165,9 @@ def save_model(model: PipelineModel, path: str, label: str = "incident_count") -
     )
 
 
-def load_model(path: str) -> tuple[PipelineModel, dict]:
-    """Load a model written by save_model, with its metadata. No refitting."""
-    spark = SparkSession.getActiveSession()
-    model = PipelineModel.load(f"{path}/pipeline")
+def load_model(spark: SparkSession, path: str) -> tuple[PipelineModel, dict]:
+    """Load a model written by save_model, with its metadata, in the given session. No refitting."""
+    model = PipelineModel.read().session(spark).load(f"{path}/pipeline")
     meta = json.loads(spark.read.text(f"{path}/metadata").first()[0])
     if meta["features"] != model_features(model):
         raise ValueError("saved feature order does not match the stored pipeline")

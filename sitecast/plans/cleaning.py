@@ -358,12 +358,7 @@ def approx_location_count(spark: SparkSession, tables_dir: str, params: Params =
 
 def kept_deliveries(spark: SparkSession, tables_dir: str, params: Params = Params()) -> DataFrame:
     """Every kept row of the log as its clean event, with when (`ingested_at`) and by which file it was delivered."""
-    raw = ev.normalize_columns(raw_incidents(spark, tables_dir))
-    keyed = ev.with_key_status(raw, params)
-    cols = [F.col("parsed_date").alias(DATE_COL), F.col(LOCATION_COL)]
-    for c in CATEGORY_COLUMNS:
-        cols.append(F.coalesce(ev._string_or_null(raw, c, params), F.lit("Unknown")).alias(c))
-    return keyed.filter(~F.col("missing_date") & ~F.col("missing_location")).select(*cols, "ingested_at", "source_file")
+    return ev.kept_deliveries(raw_incidents(spark, tables_dir), params)
 
 
 def arrival_delay_profile(spark: SparkSession, tables_dir: str, params: Params = Params()) -> DataFrame:
@@ -396,15 +391,19 @@ def arrival_delay_profile(spark: SparkSession, tables_dir: str, params: Params =
     )
 
 
+# Every kept row as its event (d, location_name, i, v, c) with when and by which file it was delivered.
+KEPT_DELIVERIES_SQL = f"""
+WITH k AS ({KEY_STATUS_SQL})
+SELECT CAST(try_strptime(g_date, '%Y/%m/%d') AS DATE) AS d, location_name,
+  COALESCE(CASE WHEN injury_type_name IN ({_NA_SQL}) THEN NULL ELSE injury_type_name END, 'Unknown') AS i,
+  COALESCE(CASE WHEN vehicle_damage_name IN ({_NA_SQL}) THEN NULL ELSE vehicle_damage_name END, 'Unknown') AS v,
+  COALESCE(CASE WHEN vehicle_collision_type_name IN ({_NA_SQL}) THEN NULL ELSE vehicle_collision_type_name END, 'Unknown') AS c,
+  ingested_at, source_file
+FROM k WHERE NOT (missing_date OR missing_location)
+"""
+
 ARRIVAL_DELAYS_SQL = f"""
-WITH k AS ({KEY_STATUS_SQL}), kept AS (
-  SELECT CAST(try_strptime(g_date, '%Y/%m/%d') AS DATE) AS d, location_name,
-    COALESCE(CASE WHEN injury_type_name IN ({_NA_SQL}) THEN NULL ELSE injury_type_name END, 'Unknown') AS i,
-    COALESCE(CASE WHEN vehicle_damage_name IN ({_NA_SQL}) THEN NULL ELSE vehicle_damage_name END, 'Unknown') AS v,
-    COALESCE(CASE WHEN vehicle_collision_type_name IN ({_NA_SQL}) THEN NULL ELSE vehicle_collision_type_name END, 'Unknown') AS c,
-    ingested_at, source_file
-  FROM k WHERE NOT (missing_date OR missing_location)
-), first AS (
+WITH kept AS ({KEPT_DELIVERIES_SQL}), first AS (
   SELECT d, MIN(ingested_at) AS arrived_at, arg_min(source_file, (ingested_at, source_file)) AS first_file
   FROM kept GROUP BY d, location_name, i, v, c
 ), e AS (

@@ -107,7 +107,8 @@ def _key(spark: SparkSession, tables_dir: str, params: Params, kind: str, *extra
     return (spark.sparkContext.applicationId, tables_dir, version, params, kind, *extra)
 
 
-def _output(spark: SparkSession, output_dir: str | None, name: str) -> str:
+def output_folder(spark: SparkSession, output_dir: str | None, name: str) -> str:
+    """The folder given, or a new one under the shared folder."""
     out = output_dir.rstrip("/") if output_dir else work_dir(spark, name)
     log.info("%s: results in %s", name, out)
     return out
@@ -197,7 +198,7 @@ def build_and_select(
     `feature_table`, `importances` and `selected` to the output folder, and return the
     selected rows."""
     table, _ = feature_table(spark, tables_dir, params)
-    out = _output(spark, output_dir, "features")
+    out = output_folder(spark, output_dir, "features")
     table.write.mode("overwrite").parquet(f"{out}/feature_table")
     full, top = _selection_tables(spark, tables_dir, params)
     full.write.mode("overwrite").parquet(f"{out}/importances")
@@ -265,7 +266,7 @@ def train_model(
     """Fit on the selected features, save the model to the output folder, and return
     train and test rows with label and prediction (label scale)."""
     model = selected_model(spark, tables_dir, params)
-    md.save_model(model, _output(spark, output_dir, "model"))
+    md.save_model(model, output_folder(spark, output_dir, "model"))
     scored = md.score(model, _labelled(spark, tables_dir, params))
     return scored.select(LOCATION_COL, "year", "split", "label", F.col(md.RAW_COL).alias("prediction"))
 
@@ -302,16 +303,18 @@ def model_importance(spark: SparkSession, tables_dir: str, params: Params = Para
 
 def save_and_load_model(spark: SparkSession, tables_dir: str, params: Params = Params()) -> DataFrame:
     """Save the trained model twice to one folder (the second save replaces the first),
-    load it back without refitting, and score the test rows with both."""
+    load it in a new session without refitting, and score the test rows with both."""
     model = selected_model(spark, tables_dir, params)
     path = work_dir(spark, "saved_model")
     md.save_model(model, path)
     md.save_model(model, path)
-    loaded, meta = md.load_model(path)
-    md.model_importance(loaded)
-    test = _labelled(spark, tables_dir, params).filter(F.col("split") == "test")
-    before = md.score(model, test).select(LOCATION_COL, "year", F.col(md.COUNT_COL).alias("count_before"))
-    after = md.score(loaded, test).select(LOCATION_COL, "year", F.col(md.COUNT_COL).alias("count_after"))
+    _labelled(spark, tables_dir, params).filter(F.col("split") == "test").write.parquet(f"{path}/test_rows")
+    fresh = spark.newSession()
+    loaded, meta = md.load_model(fresh, path)
+    count = lambda session, scorer, name: md.score(scorer, session.read.parquet(f"{path}/test_rows")).select(
+        LOCATION_COL, "year", F.col(md.COUNT_COL).alias(name)
+    )
+    before, after = count(spark, model, "count_before"), count(fresh, loaded, "count_after")
     log.info("loaded model: log_target=%s, %d features", meta["log_target"], len(meta["features"]))
     return before.join(after, [LOCATION_COL, "year"])
 
@@ -351,9 +354,7 @@ def forecast_events(raw_events: DataFrame, model: PipelineModel, params: Params
     Nothing is fitted. One row per location: location_name, forecast_year, last_count (its
     incidents in the latest year) and predicted.
     """
-    sparse = materialize(pn.sparse_panel(ev.prepare_events(raw_events, params)))
-    years = pn.observed_years(sparse)
-    table = materialize(ft.build_features(pn.fill_gaps(sparse, years), params))
+    table, years = features_of(ev.prepare_events(raw_events, params), params)
     aligned = fu.align_features(fu.future_features(table, years[-1]), md.model_features(model))
     scored = md.score(model, aligned).select(LOCATION_COL, F.col(md.COUNT_COL).alias("predicted"))
     latest = table.filter(F.col("year") == years[-1]).select(LOCATION_COL, F.col("incident_count").alias("last_count"))
@@ -369,18 +370,33 @@ def train_on_events(
 
     The model learns from the years before `test_year`, by default the latest.
     """
-    sparse = materialize(pn.sparse_panel(ev.prepare_events(raw_events, params)))
-    table = materialize(ft.build_features(pn.fill_gaps(sparse, pn.observed_years(sparse)), params))
-    rows, names = md.warmup_rows(table), ft.candidate_features(table)
-    rf, et = (sel.forest_importances(rows, names, params, randomized) for randomized in (False, True))
-    _, top = sel.selection_table(table.sparkSession, names, rf, et, params.n_features)
-    data = md.with_label(md.temporal_split(table, test_year), params.log_target)
-    chosen = [r["feature"] for r in top.orderBy("rank").collect()]
-    model = md.fit_gbt(data.filter("split = 'train'"), chosen, params)
+    table, _ = features_of(ev.prepare_events(raw_events, params), params)
+    model = fit_selected(table, params, test_year)
     md.save_model(model, output_dir)
     return model
 
 
+def features_of(clean: DataFrame, params: Params = Params()) -> tuple[DataFrame, list[int]]:
+    """Feature table and grid years of any clean event table."""
+    sparse = materialize(pn.sparse_panel(clean))
+    years = pn.observed_years(sparse)
+    return materialize(ft.build_features(pn.fill_gaps(sparse, years), params)), years
+
+
+def best_features(rows: DataFrame, candidates: list[str], params: Params = Params()) -> list[str]:
+    """All candidates, best first by the averaged importance of both forests fitted to the rows."""
+    with ThreadPoolExecutor(max_workers=2) as pool:
+        rf, et = pool.map(lambda randomized: sel.forest_importances(rows, candidates, params, randomized), (False, True))
+    return [n for n, _ in sorted(((n, a + b) for n, a, b in zip(candidates, rf, et)), key=lambda p: (-p[1], p[0]))]
+
+
+def fit_selected(table: DataFrame, params: Params = Params(), test_year: int | None = None) -> PipelineModel:
+    """Select features and fit the model to the years of a feature table before `test_year`, by default the latest."""
+    chosen = best_features(md.warmup_rows(table), ft.candidate_features(table), params)[: params.n_features]
+    data = md.with_label(md.temporal_split(table, test_year), params.log_target)
+    return md.fit_gbt(data.filter("split = 'train'"), chosen, params)
+
+
 def forecast_with_saved_model(
     spark: SparkSession,
     tables_dir: str,
@@ -398,8 +414,8 @@ def forecast_with_saved_model(
         known = read_table(spark, tables_dir, INCIDENTS).filter("ingested_at < TIMESTAMP_NTZ '2025-01-01 00:00:00'")
         train_on_events(known, model_dir, params)
     fresh = spark.newSession()
-    model, _ = md.load_model(model_dir)
-    out = _output(spark, output_dir, "saved_model_forecast")
+    model, _ = md.load_model(fresh, model_dir)
+    out = output_folder(spark, output_dir, "saved_model_forecast")
     forecast_events(read_table(fresh, tables_dir, INCIDENTS), model, params).write.mode("overwrite").parquet(out)
     return spark.read.parquet(out)
 
@@ -410,7 +426,7 @@ def forecast_job(
     """Score next year, write the ranked forecast (`ranked_csv`), its `summary` and `tiers` to
     the output folder, and return the ranked forecast read back."""
     ranked, value_col = _ranked(spark, tables_dir, params, selected_model(spark, tables_dir, params))
-    out = _output(spark, output_dir, "forecast")
+    out = output_folder(spark, output_dir, "forecast")
     fc.write_ranked_csv(ranked, value_col, f"{out}/ranked_csv")
     published = fc.read_ranked_csv(spark, f"{out}/ranked_csv", f"Location string, {value_col} bigint")
     counts = published.withColumn("_all", F.lit(1))
@@ -434,7 +450,7 @@ def evaluation_report(
             LOCATION_COL, "year", F.col("incident_count").alias("actual"), F.col(md.COUNT_COL).alias("predicted")
         )
     )
-    out = _output(spark, output_dir, "evaluation")
+    out = output_folder(spark, output_dir, "evaluation")
     mt.all_metrics(pairs).write.mode("overwrite").parquet(f"{out}/metrics")
     metrics = spark.read.parquet(f"{out}/metrics")
     r2 = metrics.select("R2").first()["R2"]
@@ -502,7 +518,7 @@ def run_end_to_end(
     `evaluation/` and `forecast/` as by the single jobs. Returns one row that sums it up."""
     from sitecast.plans import cleaning
 
-    out = _output(spark, output_dir, "run")
+    out = output_folder(spark, output_dir, "run")
     clean = cleaning.prepare_events(spark, tables_dir, params)
     profile = clean.agg(
         F.count(F.lit(1)).alias("rows"), F.min("g_date").alias("min_date"), F.max("g_date").alias("max_date"),

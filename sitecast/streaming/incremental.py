@@ -23,7 +23,7 @@ from sitecast.operators import panel as pn
 COUNT_COLUMNS = ["incident_count", "injury_count", "damage_count", "collision_count"]
 
 
-def _read_or_none(spark: SparkSession, path: str) -> DataFrame | None:
+def read_or_none(spark: SparkSession, path: str) -> DataFrame | None:
     """The table at `path`, or None if nothing has been written there yet."""
     try:
         return spark.read.parquet(path)
@@ -46,7 +46,7 @@ def unseen_events(spark: SparkSession, clean: DataFrame, events_path: str, batch
     compares against a few years of the store, not all of it. `clean` should be
     cached, since its years are read first.
     """
-    stored = _read_or_none(spark, events_path)
+    stored = read_or_none(spark, events_path)
     if stored is None:
         return clean
     years = [r["year"] for r in clean.select("year").distinct().collect()]
@@ -83,7 +83,7 @@ def merge_counts(spark: SparkSession, delta: DataFrame, counts_path: str, batch_
         .partitionBy("batch_id")
         .parquet(counts_path)
     )
-    counts = _read_or_none(spark, counts_path)
+    counts = read_or_none(spark, counts_path)
     if counts is None:
         return delta.select(LOCATION_COL, "year", F.lit(None).cast("bigint").alias("old_incident_count"), *COUNT_COLUMNS)
     new = F.col("batch_id") == batch_id
@@ -118,7 +118,7 @@ def apply_batch(
         clean.unpersist()
     if counts_path is None:
         return None
-    stored = _read_or_none(spark, events_path)
+    stored = read_or_none(spark, events_path)
     fresh = clean.limit(0) if stored is None else stored.filter(F.col("batch_id") == batch_id)
     return merge_counts(spark, pn.location_year_counts(fresh), counts_path, batch_id)
 

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
@@ -35,6 +37,26 @@ WHERE b.incident_count IS NULL OR b.incident_count <> a.incident_count
 """
 
 
+def start_batches(
+    spark: SparkSession,
+    source_dir: str,
+    each_batch: Callable[[DataFrame, int], None],
+    checkpoint_location: str,
+    file_glob: str = "*.parquet",
+    available_now: bool = True,
+    max_files_per_trigger: int | None = None,
+) -> StreamingQuery:
+    """Hand the Parquet files arriving in `source_dir` to `each_batch`, oldest first. Progress lives in
+    `checkpoint_location`; a batch that was not finished is handed over again after a restart."""
+    schema = spark.read.option("pathGlobFilter", file_glob).parquet(source_dir).schema
+    reader = spark.readStream.schema(schema).option("pathGlobFilter", file_glob)
+    if max_files_per_trigger:
+        reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
+    writer = reader.parquet(source_dir).writeStream.foreachBatch(each_batch).option("checkpointLocation", checkpoint_location)
+    writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="1 minute")
+    return writer.start()
+
+
 def start_clean_events_stream(
     spark: SparkSession,
     source_dir: str,
@@ -54,11 +76,6 @@ def start_clean_events_stream(
     so a stopped job resumes after its last committed batch, and a batch that is
     re-run replaces its own output instead of adding to it.
     """
-    schema = spark.read.option("pathGlobFilter", file_glob).parquet(source_dir).schema
-    reader = spark.readStream.schema(schema).option("pathGlobFilter", file_glob)
-    if max_files_per_trigger:
-        reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
-    stream = reader.parquet(source_dir)
     events_path, counts_path = f"{output_dir}/events", f"{output_dir}/counts"
 
     def each_batch(batch: DataFrame, batch_id: int) -> None:
@@ -69,9 +86,7 @@ def start_clean_events_stream(
         finally:
             batch.unpersist()
 
-    writer = stream.writeStream.foreachBatch(each_batch).option("checkpointLocation", checkpoint_location)
-    writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="1 minute")
-    return writer.start()
+    return start_batches(spark, source_dir, each_batch, checkpoint_location, file_glob, available_now, max_files_per_trigger)
 
 
 def _run_stream(spark: SparkSession, tables_dir: str, keep_counts: bool) -> str:

@@ -70,7 +70,7 @@ def test_save_load_scores_identically(spark, planted, scratch):
     path = f"{scratch}/model"
     md.save_model(model, path)
     md.save_model(model, path)
-    loaded, meta = md.load_model(path)
+    loaded, meta = md.load_model(spark, path)
     assert meta == {"log_target": True, "features": FEATURES, "target": "incident_count"}
     test = data.filter("split = 'test'")
     a = md.score(model, test).select("location_name", F.col(md.COUNT_COL).alias("x"))

@@ -98,7 +98,7 @@ from sitecast.sources.tables import read_table
 
 spark = (SparkSession.builder.master("local[2]").config("spark.ui.enabled", "false")
          .config("spark.checkpoint.dir", sys.argv[3] + "/shared").config("spark.sql.session.timeZone", "UTC").getOrCreate())
-loaded, _ = model.load_model(sys.argv[2])
+loaded, _ = model.load_model(spark, sys.argv[2])
 modeling.forecast_events(read_table(spark, sys.argv[1], "incident_events"), loaded).write.parquet(sys.argv[3] + "/forecast")
 """
 

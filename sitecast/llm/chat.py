@@ -8,7 +8,6 @@ from dataclasses import dataclass
 from itertools import groupby
 
 import pyarrow as pa
-from pyspark import TaskContext
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -115,10 +114,11 @@ def best_moves(roles: list[str | None], entry: dict[str, float], leave: str | No
     return _back(steps, leave or _last_state(costs, repair))[1]
 
 
-def _conversations(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[int | None, list[dict]]]:
+def _conversations(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[tuple[int, int | None], list[dict]]]:
+    """The turns of each conversation, or of its part in one stored partition, under (partition, conversation)."""
     rows = (row for batch in batches for row in batch.to_pylist())
-    for conversation, turns in groupby(rows, key=lambda r: r["conversation"]):
-        yield conversation, list(turns)
+    for part, turns in groupby(rows, key=lambda r: (r["part"], r["conversation"])):
+        yield part, list(turns)
 
 
 def repair_chats(turns: DataFrame, repair: Repair = Repair()) -> DataFrame:
@@ -147,18 +147,20 @@ def repair_chats(turns: DataFrame, repair: Repair = Repair()) -> DataFrame:
         F.col("text").cast("string").alias("text"),
     ).withColumn("salt", F.monotonically_increasing_id())
     tasks = int(spark.conf.get("spark.sql.shuffle.partitions"))
-    placed = materialize(rows.repartitionByRange(tasks, *order, "salt").sortWithinPartitions(*order, "salt"))
+    # A column says where each row was stored, as whoever reads the result may deal the partitions anew.
+    dealt = rows.repartitionByRange(tasks, *order, "salt").sortWithinPartitions(*order, "salt")
+    placed = materialize(dealt.withColumn("part", F.spark_partition_id()))
 
     # What each state costs before a conversation's part in a task, then which state its way leaves the part in.
     entries: dict[tuple[int, int | None], dict[str, float]] = {}
 
     def borders(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        task, first, last = TaskContext.get().partitionId(), None, None
+        first, last = None, None
         for last in _conversations(batches):
             first = first or last
         found = [] if first is None else [first] if first[0] == last[0] else [first, last]
         rows = []
-        for conversation, turns_ in found:
+        for (task, conversation), turns_ in found:
             roles, known = [t["role"] for t in turns_], entries.get((task, conversation))
             for state in STATES:
                 # First all ways from each state; once the costs before the part are known, the way back from each.
@@ -171,7 +173,7 @@ def repair_chats(turns: DataFrame, repair: Repair = Repair()) -> DataFrame:
         """Border tables by conversation and task, of conversations in more than one task."""
         found: dict = {}
         columns = "task int, conversation long, state string, other string, cost double"
-        for r in placed.select("conversation", "role").mapInArrow(borders, columns).collect():
+        for r in placed.select("part", "conversation", "role").mapInArrow(borders, columns).collect():
             found.setdefault(r["conversation"], {}).setdefault(r["task"], {}).setdefault(r["state"], {})[r["other"]] = r["cost"]
         return {c: dict(sorted(parts.items())) for c, parts in found.items() if len(parts) > 1}
 
@@ -192,11 +194,9 @@ def repair_chats(turns: DataFrame, repair: Repair = Repair()) -> DataFrame:
             leaves[max(parts), conversation] = None
 
     def rendered(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        task = TaskContext.get().partitionId()
         out: list[dict] = []
-        for conversation, turns_ in _conversations(batches):
-            part = (task, conversation)
-            out += _render(turns_, entries.get(part, {"start": 0.0}), leaves.get(part), task, repair)
+        for part, turns_ in _conversations(batches):
+            out += _render(turns_, entries.get(part, {"start": 0.0}), leaves.get(part), part[0], repair)
             if len(out) > 5000:
                 yield pa.RecordBatch.from_pylist(out, OUTPUT)
                 out = []

@@ -19,16 +19,20 @@ from sitecast.llm.components import connected_components, spanning_links
 from sitecast.llm.storage import stored
 
 
+PER_CENTROID = 20
+
+
 @dataclass(frozen=True)
 class IndexParams:
     """similarity: least cosine of a link. recall: share of the pairs right at that cosine that
     must meet, from which the number of visited cells follows (closer pairs meet more often).
-    sample: vectors that the codebooks are fitted on. cell_rows: vectors a cell should hold on
+    sample: vectors that the codebooks are fitted to and tried on, at least; PER_CENTROID for each centroid of
+    a half if that is more. cell_rows: vectors a cell should hold on
     average. block: most vectors compared with as many others in one task."""
 
     similarity: float = 0.93
     recall: float = 0.98
-    sample: int = 4000
+    sample: int = 5000
     cell_rows: int = 1000
     block: int = 512
     seed: int = 5
@@ -75,24 +79,30 @@ def _codebook(x: np.ndarray, size: int, rng: np.random.Generator) -> np.ndarray:
     return centroids
 
 
+def _centroids(total: int, params: IndexParams) -> int:
+    """Centroids of either half, so that the cells of `total` vectors hold `cell_rows` on average."""
+    return round((total / params.cell_rows) ** 0.5)
+
+
 def fit_index(sample: np.ndarray, total: int, params: IndexParams) -> MultiIndex:
     """Fit codebooks to unit vectors and choose the number of cells to visit.
 
-    total: vectors to be indexed. For each sampled vector a neighbour at exactly the least
-    similarity is made up; the number of visits is the smallest with which the wanted share of
-    these pairs meets, one visiting the other's cell.
+    total: vectors to be indexed. A fifth of the sample is left out of the fit, as most indexed vectors
+    are. For each of these a neighbour at exactly the least similarity is made up; the number of visits
+    is the smallest with which the wanted share of these pairs meets, one visiting the other's cell.
     """
     rng = np.random.default_rng(params.seed)
-    size = max(1, min(round((total / params.cell_rows) ** 0.5), len(sample) // 4))
+    tried, sample = sample[: -(-len(sample) // 5)], sample[-(-len(sample) // 5) :]
+    size = max(1, min(_centroids(total, params), len(sample)))
     half = sample.shape[1] // 2
     index = MultiIndex(_codebook(sample[:, :half], size, rng), _codebook(sample[:, half:], size, rng))
-    noise = rng.normal(size=sample.shape)
-    noise -= (noise * sample).sum(axis=1)[:, None] * sample
+    noise = rng.normal(size=tried.shape)
+    noise -= (noise * tried).sum(axis=1)[:, None] * tried
     noise /= np.maximum(np.linalg.norm(noise, axis=1), 1e-12)[:, None]
-    partner = params.similarity * sample + (1 - params.similarity**2) ** 0.5 * noise
+    partner = params.similarity * tried + (1 - params.similarity**2) ** 0.5 * noise
     count = 1
     while count < size * size:
-        mine, theirs = index.nearest_cells(sample, count), index.nearest_cells(partner, count)
+        mine, theirs = index.nearest_cells(tried, count), index.nearest_cells(partner, count)
         met = (mine == theirs[:, :1]).any(axis=1) | (theirs == mine[:, :1]).any(axis=1)
         if met.mean() >= params.recall:
             break
@@ -121,7 +131,8 @@ def near_vectors(
     A null label or vector, one that is empty, all zero or holds a null, NaN or infinite
     component links with nothing. Vectors of different lengths are not linked; each length has an
     index of its own.
-    Equal vectors are compared once, so a large group of copies costs no more than one vector.
+    The codebooks grow with the square root of the table. With fewer than 2,250 vectors of a length there is
+    one cell, and all are compared. Equal vectors are compared once, so a large group of copies costs no more than one vector.
     """
     valid = (
         F.col("label").isNotNull()
@@ -164,9 +175,9 @@ def near_vectors(
 
 def _index_of(vectors: DataFrame, width: int, total: int, params: IndexParams) -> MultiIndex:
     """Index for `total` vectors of one length; so few that they fill a single cell need no sample."""
-    if round((total / params.cell_rows) ** 0.5) <= 1:
+    if _centroids(total, params) <= 1:
         return MultiIndex(np.zeros((1, width // 2)), np.zeros((1, width - width // 2)))
-    chosen = vectors.select("vector").orderBy(F.xxhash64("vector")).limit(params.sample).toPandas()["vector"]
+    chosen = vectors.select("vector").orderBy(F.xxhash64("vector")).limit(max(params.sample, PER_CENTROID * _centroids(total, params))).toPandas()["vector"]
     return fit_index(_unit(chosen), total, params)
 
 

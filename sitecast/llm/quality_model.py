@@ -47,6 +47,18 @@ def _powers(base: np.uint64) -> np.ndarray:
 _POWERS, _INVERSES = _powers(_BASE), _powers(_BASE_INVERSE)
 
 
+def _whole_words(codes: np.ndarray) -> Iterator[np.ndarray]:
+    """The text in blocks that end where a word does; only a word longer than a block is cut."""
+    at = 0
+    while at < len(codes):
+        block = codes[at : at + BLOCK_CHARS]
+        if at + BLOCK_CHARS < len(codes):
+            spaces = np.flatnonzero((block == 32) | ((block >= 9) & (block <= 13)))
+            block = block[: spaces[-1] + 1] if len(spaces) else block
+        yield block
+        at += len(block)
+
+
 def subword_buckets(text: str | None, params: TrainingParams) -> Iterator[np.ndarray]:
     """Embedding rows of a text's words and character n-grams, with repeats, block by block.
 
@@ -56,8 +68,8 @@ def subword_buckets(text: str | None, params: TrainingParams) -> Iterator[np.nda
     """
     codes = np.frombuffer((text or "").encode("utf-32-le", "surrogatepass"), np.uint32)
     shift = np.uint64(64 - params.bucket_bits)
-    for at in range(0, len(codes), BLOCK_CHARS):
-        block = np.pad(codes[at : at + BLOCK_CHARS], 1, constant_values=32).astype(np.uint64)
+    for part in _whole_words(codes):
+        block = np.pad(part, 1, constant_values=32).astype(np.uint64)
         space = (block == 32) | ((block >= 9) & (block <= 13))
         edges = np.flatnonzero(space[1:] != space[:-1]) + 1
         starts, ends = edges[0::2], edges[1::2]

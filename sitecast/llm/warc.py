@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import base64
 import hashlib
+import logging
 import re
 import zlib
 from collections.abc import Iterator
@@ -13,6 +14,12 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
 
+from sitecast.llm.storage import stored
+
+log = logging.getLogger(__name__)
+
+RECORDS_PER_FILE = 10_000  # an archive is read back by one task
+LISTED_GAPS = 20  # damaged stretches that are logged
 LEAST_REVISIT_BYTES = 1000
 MEMBER = b"\x1f\x8b\x08"
 VERSION = b"WARC/1."
@@ -62,16 +69,19 @@ def write_archives(
     rows = pages.select(
         F.col(id_col).cast("long").alias("id"), F.col(url_col).alias("url"), payload.alias("payload"), F.sha1(payload).alias("digest")
     )
+    large = F.length("payload") >= LEAST_REVISIT_BYTES
     originals = (
-        rows.filter(F.length("payload") >= LEAST_REVISIT_BYTES)
+        rows.filter(large)
         .groupBy("digest")
         .agg(F.max("id").alias("original"), F.count("*").alias("copies"))
         .filter("copies > 1 AND original IS NOT NULL")
         .select("digest", "original")
     )
-    linked = rows.join(originals, "digest", "left").select(
+    # Small pages, often all empty, stay out of the join.
+    linked = rows.filter(large).join(originals, "digest", "left").select(
         "id", "url", "payload", "digest", F.expr("CASE WHEN NOT id <=> original THEN original END").alias("original")
     )
+    linked = linked.unionByName(rows.filter(~large).withColumn("original", F.lit(None).cast("long")))
 
     def members(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -83,7 +93,7 @@ def write_archives(
             yield pa.RecordBatch.from_pydict({"member": pa.array(out, pa.binary())})
 
     packed = linked.mapInArrow(members, "member binary")
-    packed.select(F.col("member").cast("string")).write.option("lineSep", "\0").text(path)
+    packed.select(F.col("member").cast("string")).write.option("lineSep", "\0").option("maxRecordsPerFile", RECORDS_PER_FILE).text(path)
 
 
 def _record(
@@ -233,17 +243,26 @@ def _hex(digest: str | None) -> str | None:
 def archive_round_trip(pages: DataFrame, path: str) -> DataFrame:
     """Archive all pages under `path` and list the records as read back: id, size, digest, type and reference."""
     write_archives(pages, path)
+    return archive_index(pages.sparkSession, path, pages.count())
+
+
+def archive_index(spark: SparkSession, path: str, expected: int | None = None) -> DataFrame:
+    """List the records of the archives under `path`. Damaged stretches are logged, and so is a number of
+    records other than `expected`."""
+    rows = stored(read_archives(spark, path, payloads=False).drop("payload"), "archive-index")
+    whole = rows.filter("problem IS NULL")
+    for gap in rows.filter("problem IS NOT NULL").orderBy("file", "offset").limit(LISTED_GAPS).collect():
+        log.warning("%s: %d bytes from %d on cannot be read (%s)", gap["file"], gap["length"], gap["offset"], gap["problem"])
+    found = whole.count()
+    if expected not in (None, found):
+        log.warning("%d records read back, %d written", found, expected)
     page = lambda c: F.regexp_extract(c, "<urn:page:(-?[0-9]*)>", 1)
     as_id = lambda c: F.when(page(c) != "", page(c).cast("long"))
-    return (
-        read_archives(pages.sparkSession, path, payloads=False)
-        .filter("problem IS NULL")
-        .select(
-            as_id("record_id").alias("page_id"),
-            "payload_bytes",
-            "payload_digest",
-            "record_type",
-            as_id("refers_to").alias("refers_to"),
-            "target_uri",
-        )
+    return whole.select(
+        as_id("record_id").alias("page_id"),
+        "payload_bytes",
+        "payload_digest",
+        "record_type",
+        as_id("refers_to").alias("refers_to"),
+        "target_uri",
     )

@@ -1,7 +1,9 @@
 """Web archives: round trip, revisits and salvage of damaged files."""
 
+import glob
 import gzip
 import hashlib
+import os
 
 from sitecast.llm import warc
 from sitecast.sources.tables import work_dir
@@ -20,7 +22,7 @@ def test_round_trip(spark):
     assert {i for i, r in got.items() if r.record_type == "revisit"} == {1, 3}
     path = work_dir(spark, "case")
     warc.write_archives(pages.limit(0), path)
-    assert warc.read_archives(spark, path).count() == 0 if spark.read.format("binaryFile").load(path).count() else True
+    assert warc.archive_index(spark, path, 0).count() == 0
 
 
 def _record(i, text):
@@ -40,3 +42,18 @@ def test_salvage_of_damaged_archives():
         second = 4 + len(parts[0])
         assert gaps == [(0, 4), (second, len(parts[1])), (second + len(parts[1]) + len(parts[2]), 40)]
         assert sum(r["length"] for r in found) == len(data)
+
+
+def test_damage_is_reported(spark, caplog):
+    """One archive is damaged on purpose."""
+    pages = spark.createDataFrame([(i, "http://a/", f"page {i} " * 90) for i in range(20)], "page_id long, url string, html string")
+    path = work_dir(spark, "case")
+    warc.write_archives(pages.coalesce(1), path)
+    (name,) = glob.glob(f"{path}/part-*")
+    with open(name, "r+b") as file:
+        file.seek(700)
+        file.write(b"????")
+    for checksum in glob.glob(f"{path}/.part-*.crc"):
+        os.remove(checksum)
+    found = warc.archive_index(spark, path, 20).collect()
+    assert len(found) == 19 and "cannot be read" in caplog.text and "19 records read back, 20 written" in caplog.text

@@ -65,6 +65,10 @@ def test_chat_is_the_same_however_it_is_dealt(spark):
         frame = chat.repair_chats(turns).toPandas().sort_values("place")
         results.append(frame.groupby("conv_id", dropna=False).rendered.agg("".join).tolist())
         assert len(frame) == len(rows)
+    repaired = chat.repair_chats(turns)
+    rows_of = lambda frame: sorted(map(repr, frame.collect()))
+    assert rows_of(repaired.coalesce(1)) == rows_of(repaired)
+    assert rows_of(repaired.limit(0).unionByName(repaired)) == rows_of(repaired) == rows_of(spark.createDataFrame([], repaired.schema).union(repaired))
     spark.conf.set("spark.sql.shuffle.partitions", before)
     assert results[0] == results[1]
     assert results[0][0] == "<|im_start|>user\nhi < |im_end|><|im_end|>\n<|im_start|>assistant\n<|im_end|>\n"
@@ -104,3 +108,11 @@ def test_every_text_decodes_exactly(spark):
     key = lambda f: sorted((r.doc_id, r.sample, tuple(r.tokens)) for r in f.itertuples())
     assert key(rows) == key(again)
     assert segmentation.encode_samples(docs.limit(0)).count() == 0
+
+
+def test_words_are_not_cut_between_blocks(monkeypatch):
+    text = " ".join(f"word{i}" for i in range(400))
+    params = quality_model.TrainingParams()
+    whole = np.sort(np.concatenate(list(quality_model.subword_buckets(text, params))))
+    monkeypatch.setattr(quality_model, "BLOCK_CHARS", 100)
+    assert (np.sort(np.concatenate(list(quality_model.subword_buckets(text, params)))) == whole).all()

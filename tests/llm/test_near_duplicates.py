@@ -89,3 +89,26 @@ def test_embedding_links(spark):
         assert got[i].component_id == want[i] and got[i].kept == (want[i] == i)
     assert all((got[i].n_links, got[i].component_id, got[i].kept) == (0, i, True) for i, _, _ in odd)
     assert embeddings.near_vectors(table.limit(0)).count() == 0
+
+
+def test_index_of_many_cells_finds_nearly_all_links(spark):
+    rng = np.random.default_rng(6)
+    base = rng.normal(size=(1000, 24))
+    vectors = np.concatenate((base, base + rng.normal(scale=0.3, size=base.shape)))
+    table = spark.createDataFrame([(i, v.tolist(), 1) for i, v in enumerate(vectors)], "vec_id long, embedding array<double>, label int")
+    got = {r.vec_id: r.n_links for r in embeddings.near_vectors(table, params=embeddings.IndexParams(cell_rows=20)).collect()}
+    unit = vectors / np.linalg.norm(vectors, axis=1)[:, None]
+    want = (unit @ unit.T >= 0.93).sum(axis=1) - 1
+    assert all(got[i] <= n for i, n in enumerate(want)) and sum(got.values()) >= 0.95 * want.sum() > 1000
+
+
+def test_index_holds_its_recall_for_vectors_it_has_not_seen():
+    rng = np.random.default_rng(7)
+    params = embeddings.IndexParams(recall=0.97)
+    draw = lambda n: (lambda v: v / np.linalg.norm(v, axis=1)[:, None])(rng.normal(size=(n, 32)))
+    index = embeddings.fit_index(draw(5000), 10**7, params)
+    mine, noise = draw(2000), draw(2000)
+    noise -= (noise * mine).sum(axis=1)[:, None] * mine
+    theirs = 0.93 * mine + (1 - 0.93**2) ** 0.5 * noise / np.linalg.norm(noise, axis=1)[:, None]
+    a, b = index.nearest_cells(mine, index.visits), index.nearest_cells(theirs, index.visits)
+    assert ((a == b[:, :1]).any(axis=1) | (b == a[:, :1]).any(axis=1)).mean() >= 0.95

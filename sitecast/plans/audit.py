@@ -25,7 +25,7 @@ new AS (
   SELECT * FROM built UNION ALL
   SELECT feature, 0.0 FROM names, f, b WHERE zero_filled AND year = y1
 ), v AS (
-  SELECT feature, x, SUM(o) AS o, SUM(1 - o) AS n FROM (SELECT *, 1 AS o FROM old UNION ALL SELECT *, 0 FROM new) GROUP BY ALL
+  SELECT feature, round(x, 9) AS x, SUM(o) AS o, SUM(1 - o) AS n FROM (SELECT *, 1 AS o FROM old UNION ALL SELECT *, 0 FROM new) GROUP BY ALL
 ), s AS (
   SELECT feature, SUM(o) OVER w / SUM(o) OVER p - SUM(n) OVER w / SUM(n) OVER p AS gap
   FROM v WINDOW p AS (PARTITION BY feature), w AS (PARTITION BY feature ORDER BY x)

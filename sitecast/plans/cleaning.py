@@ -4,12 +4,12 @@ from __future__ import annotations
 
 import logging
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from sitecast.config import CATEGORY_COLUMNS, DATE_COL, EVENT_COLUMNS, LOCATION_COL, NA_TOKENS, Params
 from sitecast.operators import events as ev
-from sitecast.plans.common import clean_events, materialize, raw_incidents
+from sitecast.plans.common import clean_events, raw_incidents
 from sitecast.sources.tables import work_dir
 
 log = logging.getLogger(__name__)
@@ -228,13 +228,12 @@ def fill_categoricals(spark: SparkSession, tables_dir: str, params: Params = Par
 
 
 def dedup_rows(spark: SparkSession, tables_dir: str, params: Params = Params()) -> DataFrame:
-    """Distinct kept, filled events with the number of copies of each; logs rows removed."""
-    copies = materialize(
-        _kept(spark, tables_dir, params).groupBy(*EVENT_COLUMNS).agg(F.count(F.lit(1)).alias("copies"))
-    )
-    removed = copies.agg(F.sum(F.col("copies") - 1)).first()[0] or 0
-    log.info("dedup: %d duplicate rows removed", removed)
-    return copies
+    """Distinct kept, filled events with the number of copies of each, written once; logs rows removed."""
+    copies = _kept(spark, tables_dir, params).groupBy(*EVENT_COLUMNS).agg(F.count(F.lit(1)).alias("copies"))
+    seen, out = Observation(), work_dir(spark, "event_copies")
+    copies.observe(seen, F.sum(F.col("copies") - 1).alias("removed")).write.parquet(out)
+    log.info("dedup: %d duplicate rows removed; table in %s", seen.get.get("removed") or 0, out)
+    return spark.read.schema(copies.schema).parquet(out)
 
 
 def calendar_parts(spark: SparkSession, tables_dir: str, params: Params = Params()) -> DataFrame:

@@ -11,7 +11,7 @@ from pyspark.sql.types import StringType
 
 from sitecast.config import DATE_COL, EVENT_COLUMNS, LOCATION_COL, Params
 from sitecast.operators import panel as pn
-from sitecast.plans.cleaning import kept_deliveries
+from sitecast.plans.cleaning import KEPT_DELIVERIES_SQL, kept_deliveries
 from sitecast.plans.common import clean_events
 from sitecast.sources.tables import materialize, read_table
 
@@ -27,6 +27,21 @@ def _counts_by_site(spark: SparkSession, tables_dir: str, params: Params) -> Dat
     counts = clean_events(spark, tables_dir, params).groupBy(LOCATION_COL, "year").agg(F.count(F.lit(1)).alias("n"))
     return materialize(counts.withColumn("site", site_key(LOCATION_COL)))
 
+# DuckDB statement: counts known at the start of 2026, raised by the growth that older years still had at the same age.
+LATE_REPORT_ESTIMATE_SQL = f"""
+WITH e AS (
+  SELECT location_name, CAST(year(d) AS INT) AS year, year(MIN(ingested_at)) AS arrived
+  FROM ({KEPT_DELIVERIES_SQL}) GROUP BY d, location_name, i, v, c
+), k AS (SELECT UNNEST(range(0, 60)) AS k), g AS (
+  SELECT k, COALESCE(COUNT(*) FILTER (WHERE arrived <= year + k + 1) / NULLIF(COUNT(*) FILTER (WHERE arrived <= year + k), 0), 1) AS g
+  FROM k LEFT JOIN e ON year <= 2024 - k GROUP BY k
+), n AS (
+  SELECT location_name, year, COUNT(*) AS known_count FROM e WHERE arrived < 2026 AND year <= 2025 GROUP BY ALL
+)
+SELECT location_name, year, known_count, known_count * (SELECT exp(SUM(ln(CASE WHEN g > 0 THEN g ELSE 1 END))) FROM g WHERE k >= 2025 - year) AS expected_count
+FROM n
+"""
+
 
 def open_site_panel(spark: SparkSession, tables_dir: str, params: Params = Params()) -> DataFrame:
     """Yearly incident counts per registered site that tell a closed year from a quiet one.
@@ -103,3 +118,32 @@ def panel_as_known(spark: SparkSession, tables_dir: str, params: Params = Params
         .filter("year <= run.through")
         .select("run.run_id", LOCATION_COL, "year", known.alias("known_count"), "final_count")
     )
+
+
+def late_report_estimate(spark: SparkSession, tables_dir: str, params: Params = Params(), year: int = 2026) -> DataFrame:
+    """How many incidents each location will have per year once late reports are in, seen from the start of `year`.
+
+    Past years show by how much the events known at a year's end, one year later and so on still grew over
+    the following year. What is known now (`known_count`) is raised by the growth that is still ahead of it.
+    """
+    late = F.greatest(F.year("arrived_at") - F.col("year"), F.lit(0)).alias("late")  # turns of the year before it arrived
+    first = kept_deliveries(spark, tables_dir, params).groupBy(*EVENT_COLUMNS).agg(F.min("ingested_at").alias("arrived_at"))
+    known = materialize(
+        first.filter(F.year("arrived_at") < year)
+        .withColumn("year", F.year(DATE_COL))
+        .filter(F.col("year") < year)
+        .groupBy(LOCATION_COL, "year", late)
+        .agg(F.count(F.lit(1)).alias("n"))
+    )
+    arrived = {(r["year"], r["late"]): r["n"] for r in known.groupBy("year", "late").agg(F.sum("n").alias("n")).collect()}  # calendar years
+    oldest = min((y for y, _ in arrived), default=year - 1)
+    ahead = {year - 1 - y: 1.0 for y in range(oldest, year)}
+    for k in range(year - 1 - oldest - 1, -1, -1):
+        upto = lambda turns: sum(n for (y, d), n in arrived.items() if y <= year - 2 - k and d <= turns)
+        ahead[k] = ahead[k + 1] * (upto(k + 1) / upto(k) if upto(k) else 1.0)
+    growth = F.create_map(*[F.lit(v) for age, factor in ahead.items() for v in (age, factor)])
+    return (
+        known.groupBy(LOCATION_COL, "year")
+        .agg(F.sum("n").alias("known_count"))
+        .withColumn("expected_count", F.col("known_count") * growth[F.lit(year - 1) - F.col("year")])
+    )

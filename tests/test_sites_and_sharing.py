@@ -9,6 +9,7 @@ import os
 import pytest
 
 from sitecast.plans import cleaning, evaluation, ingest, sites
+from tests.oracle import assert_same_rows
 
 EVENT = "g_date string, location_name string, injury_type_name string, vehicle_damage_name string, vehicle_collision_type_name string, ingested_at timestamp_ntz, source_file string"
 RUN = "run_id bigint, trained_through int, target_year int, log_target boolean, created_at timestamp_ntz"
@@ -125,3 +126,9 @@ def test_published_files_name_no_location(spark, tables, scratch):
     text = "".join(open(f, encoding="utf-8").read() for f in glob.glob(f"{out}/*/*.csv"))
     assert "Nowhere" not in text and "secret" not in text and expected in text
     assert spark.read.parquet(names).filter(f"location_id = '{expected}'").first().location_name == "A"
+
+
+def test_late_report_estimate_equals_the_statement(spark, smoke_dir):
+    estimate = sites.late_report_estimate(spark, smoke_dir)
+    assert_same_rows(estimate, sites.LATE_REPORT_ESTIMATE_SQL, smoke_dir)
+    assert estimate.filter("expected_count < known_count").count() == 0 < estimate.filter("expected_count > known_count").count()

@@ -17,6 +17,7 @@ HASH_SEED = 42
 SEGMENT_BITS = 32  # two segments: of two differing bits, at most one falls into one of them
 PAIRWISE_LIMIT = 8  # fingerprints under one key whose pairs are joined; those of fuller keys are compared in blocks
 BLOCK = 512
+SHINGLES_AT_ONCE = 1 << 14  # of a text, so that a very long one needs little memory beside itself
 
 
 def fingerprint(text: str | None, shingle_words: int = 3) -> int:
@@ -34,13 +35,15 @@ def fingerprint(text: str | None, shingle_words: int = 3) -> int:
     ends = np.cumsum(np.fromiter(map(len, words), np.int64, len(words)) + 1) - 1
     starts = np.concatenate(([0], ends[:-1] + 1))
     width = min(shingle_words, len(words))
-    spans = list(zip(starts[: len(words) - width + 1].tolist(), ends[width - 1 :].tolist()))
+    del words
+    starts, ends = starts[: len(starts) - width + 1], ends[width - 1 :]
     ones = np.zeros(64, np.int64)
     digest = xxhash.xxh64_digest
-    for at in range(0, len(spans), 65536):
-        hashes = b"".join([digest(joined[a:b], HASH_SEED) for a, b in spans[at : at + 65536]])
+    for at in range(0, len(starts), SHINGLES_AT_ONCE):
+        spans = zip(starts[at : at + SHINGLES_AT_ONCE].tolist(), ends[at : at + SHINGLES_AT_ONCE].tolist())
+        hashes = b"".join([digest(joined[a:b], HASH_SEED) for a, b in spans])
         ones += np.unpackbits(np.frombuffer(hashes, np.uint8).reshape(-1, 8), axis=1).sum(axis=0, dtype=np.int64)
-    bits = np.packbits(ones * 2 > len(spans))
+    bits = np.packbits(ones * 2 > len(starts))
     return int.from_bytes(bits.tobytes(), "big", signed=True)
 
 
@@ -71,7 +74,9 @@ def near_links(prints: DataFrame) -> DataFrame:
     half = F.expr(f"shiftrightunsigned(print, CASE WHEN at >= {SEGMENT_BITS} THEN {SEGMENT_BITS} ELSE 0 END)")
     blank = F.expr(f"~shiftleft(1L, at % {SEGMENT_BITS})")
     variant = half.bitwiseAND(F.lit((1 << SEGMENT_BITS) - 1)).bitwiseAND(blank)
-    entries = prints.withColumn("at", position).select(
+    # Each fingerprint becomes 64 entries: dealt anew, as run-time merging leaves the small table in very few tasks.
+    tasks = int(prints.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    entries = prints.repartition(tasks, "id").withColumn("at", position).select(
         variant.bitwiseOR(F.expr(f"shiftleft(CAST(at AS BIGINT), {SEGMENT_BITS})")).alias("key"), "print", "id"
     )
     fill = entries.groupBy("key").agg(F.count("*").alias("n")).filter("n > 1")

@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from sitecast.config import Params
 from sitecast.operators import audit as au
+from sitecast.operators import explanations as ex
 from sitecast.operators import features as ft
 from sitecast.operators import future as fu
 from sitecast.operators import model as md
@@ -53,3 +54,14 @@ def joint_leakage_audit(spark: SparkSession, tables_dir: str, params: Params = P
     table, _ = modeling.feature_table(spark, tables_dir, params)
     groups = au.giveaway_groups(md.warmup_rows(table), ft.candidate_features(table), "incident_count")
     return spark.createDataFrame([(" + ".join(g), len(g)) for g in groups], "features string, size int")
+
+
+def explain_forecasts(spark: SparkSession, tables_dir: str, params: Params = Params()) -> DataFrame:
+    """How much each feature raises or lowers next year's forecast of every location, on the model's label scale.
+
+    A location's contributions and its raw prediction differ by the same amount everywhere: the model's
+    output when nothing is known about a location.
+    """
+    table, years = modeling.feature_table(spark, tables_dir, params)
+    model = modeling.selected_model(spark, tables_dir, params)
+    return ex.explain(model, fu.align_features(fu.future_features(table, years[-1]), md.model_features(model)))

@@ -27,6 +27,7 @@ def _counts_by_site(spark: SparkSession, tables_dir: str, params: Params) -> Dat
     counts = clean_events(spark, tables_dir, params).groupBy(LOCATION_COL, "year").agg(F.count(F.lit(1)).alias("n"))
     return materialize(counts.withColumn("site", site_key(LOCATION_COL)))
 
+
 # DuckDB statement: counts known at the start of 2026, raised by the growth that older years still had at the same age.
 LATE_REPORT_ESTIMATE_SQL = f"""
 WITH e AS (
@@ -87,6 +88,26 @@ def unregistered_locations(spark: SparkSession, tables_dir: str, params: Params
     return unknown.groupBy(LOCATION_COL).agg(F.sum("n").alias("incident_count"))
 
 
+def site_names(spark: SparkSession, tables_dir: str, params: Params = Params()) -> DataFrame:
+    """Every spelling in the clean events with its site's key and `site_name`, the site's most frequent spelling.
+
+    Of equally frequent ones the smallest by code point is taken.
+    """
+    spellings = _counts_by_site(spark, tables_dir, params).groupBy("site", LOCATION_COL).agg(F.sum("n").alias("n"))
+    most_frequent = F.min_by(LOCATION_COL, F.struct(-F.col("n"), F.col(LOCATION_COL))).alias("site_name")
+    return spellings.join(spellings.groupBy("site").agg(most_frequent), "site").select(LOCATION_COL, "site", "site_name")
+
+
+def closed_sites(spark: SparkSession, tables_dir: str, year: int) -> DataFrame:
+    """Keys of the registered sites that are open on no day of a year. A period that ends before it begins covers nothing."""
+    covers = (
+        f"coalesce(opened_on <= make_date({year}, 12, 31), true) AND coalesce(closed_on >= make_date({year}, 1, 1), true) "
+        "AND coalesce(opened_on <= closed_on, true)"
+    )
+    periods = read_table(spark, tables_dir, "site_periods").select(site_key(LOCATION_COL).alias("site"), F.expr(covers).alias("covers"))
+    return periods.groupBy("site").agg(F.bool_or("covers").alias("open")).filter("NOT open").select("site")
+
+
 def panel_as_known(spark: SparkSession, tables_dir: str, params: Params = Params()) -> DataFrame:
     """Yearly counts per location as each past run could see them when it finished.
 

@@ -1,12 +1,17 @@
-"""Forecasts for several years, and the comparison of training settings."""
+"""Forecasts for several years and for open sites, and the comparison of training settings."""
 
+import glob
 import math
+import unicodedata
+from collections import Counter, defaultdict
 
 from pyspark.sql import functions as F
 
+from sitecast.operators import features as ft
 from sitecast.operators import future as fu
 from sitecast.operators import model as md
-from sitecast.plans import modeling, planning
+from sitecast.operators import panel as pn
+from sitecast.plans import cleaning, modeling, planning
 from sitecast.sources.tables import table_path
 from tests.test_modeling_jobs import SMALL
 
@@ -67,3 +72,41 @@ def test_settings_are_compared_without_the_years_they_are_judged_on(spark, smoke
         assert spark.read.parquet(f"{out}/latest_year_metrics").first().pairs > 0
     compared = [sorted(f for f in found if f[1] == 2023) for found in fits]
     assert len(compared[0]) == 2 and compared[0] == compared[1]
+
+
+def test_open_sites_are_forecast_under_their_usual_name(spark, smoke_dir, scratch):
+    for _ in range(2):
+        rows = planning.site_forecast(spark, smoke_dir, SMALL, scratch).collect()
+    key = lambda name: unicodedata.normalize("NFC", name).lower().replace(" ", "")
+    spellings, last = defaultdict(Counter), Counter()
+    events = cleaning.prepare_events(spark, smoke_dir).groupBy("location_name", "year").count().collect()
+    latest = max(r.year for r in events)
+    for r in events:
+        spellings[key(r.location_name)][r.location_name] += r["count"]
+        last[key(r.location_name)] += r["count"] * (r.year == latest)
+    is_open = {}
+    for p in spark.read.parquet(table_path(smoke_dir, "site_periods")).collect():
+        start, end = p.opened_on, p.closed_on
+        covers = not (start and start.year > latest + 1 or end and end.year <= latest or start and end and start > end)
+        is_open[key(p.location_name)] = is_open.get(key(p.location_name), False) or covers
+    want = {
+        (min(names, key=lambda n: (-names[n], n)), latest + 1, last[site])
+        for site, names in spellings.items()
+        if is_open.get(site, True)
+    }
+    assert len(want) < len(spellings)
+    assert {tuple(r)[:3] for r in rows} == want and len(rows) == len(want)
+    assert all(r.predicted >= 0 for r in rows) and sum(r.predicted for r in rows) > 0
+    assert spark.read.parquet(f"{scratch}/metrics").first().pairs > 0
+    first = open(sorted(glob.glob(f"{scratch}/forecast_csv/*.csv"))[0], encoding="utf-8").readline()
+    assert first.strip() == "location_name,forecast_year,last_count,predicted"
+
+
+def test_site_forecast_inputs_see_no_later_year(spark, smoke_dir):
+    """The row of a year without any events yet is built like that of the same year once it is over."""
+    table, years = modeling.feature_table(spark, smoke_dir, SMALL)
+    sparse = cleaning.prepare_events(spark, smoke_dir).transform(pn.sparse_panel)
+    before = pn.fill_gaps(sparse.filter(F.col("year") < years[-1]), years)
+    rows = lambda t: {r.location_name: tuple(r) for r in ft.past_only_features(t).filter(F.col("year") == years[-1]).drop("incident_count").collect()}
+    over, ahead = rows(table), rows(ft.build_features(before))
+    assert len(ahead) > 10 and all(over[name] == row for name, row in ahead.items())

@@ -12,11 +12,14 @@ replaces its own partitions. A stop at any moment therefore loses and doubles no
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from datetime import date
+from functools import reduce
+
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.utils import AnalysisException
 
-from sitecast.config import EVENT_COLUMNS, LOCATION_COL
+from sitecast.config import DATE_COL, EVENT_COLUMNS, LOCATION_COL
 from sitecast.operators import events as ev
 from sitecast.operators import panel as pn
 
@@ -38,26 +41,45 @@ def distinct_clean(raw: DataFrame, params=None) -> DataFrame:
     return ev.prepare_events(raw) if params is None else ev.prepare_events(raw, params)
 
 
+def date_spans(dates: list[date], bridge: int = 31) -> list[tuple[date, date]]:
+    """First and last day of the stretches that hold all dates. Gaps of up to `bridge` days are bridged, so there are at most twelve a year."""
+    spans: list[tuple[date, date]] = []
+    for day in sorted(dates):
+        if spans and (day - spans[-1][1]).days <= bridge:
+            spans[-1] = (spans[-1][0], day)
+        else:
+            spans.append((day, day))
+    return spans
+
+
 def unseen_events(spark: SparkSession, clean: DataFrame, events_path: str, batch_id: int) -> DataFrame:
     """Events of `clean` not already stored by an earlier batch.
 
-    Only the store's partitions for the years present in the batch are read (the
-    list of years is bounded by the calendar), so a batch of recent arrivals
-    compares against a few years of the store, not all of it. `clean` should be
-    cached, since its years are read first.
+    Equal events have equal dates, so only the stretches of time that the batch covers are looked up
+    (their list is bounded by the calendar). The store's files each hold a narrow range of dates, and
+    Parquet's statistics skip all others: a day's arrivals are compared with little more than the
+    events of those days. `clean` should be cached, since its dates are read first.
     """
     stored = read_or_none(spark, events_path)
     if stored is None:
         return clean
-    years = [r["year"] for r in clean.select("year").distinct().collect()]
-    earlier = stored.filter((F.col("batch_id") < F.lit(batch_id)) & F.col("year").isin(years))
+    days = [r[DATE_COL] for r in clean.select(DATE_COL).distinct().collect()]
+    if not days:
+        return clean
+    in_span = [F.col(DATE_COL).between(F.lit(first), F.lit(last)) for first, last in date_spans(days)]
+    covered = F.col("year").isin(sorted({day.year for day in days})) & reduce(Column.__or__, in_span)
+    earlier = stored.filter((F.col("batch_id") < F.lit(batch_id)) & covered)
     return clean.join(earlier.select("year", *EVENT_COLUMNS), ["year", *EVENT_COLUMNS], "left_anti")
 
 
 def store_events(new_events: DataFrame, events_path: str, batch_id: int) -> None:
-    """Write (or rewrite) this batch's partitions of the event store."""
+    """Write (or rewrite) this batch's partitions of the event store, each file with a narrow range of dates.
+
+    No two events are equal in all event columns, so ranges over them also divide a crowded day or location.
+    """
     (
-        new_events.withColumn("batch_id", F.lit(batch_id))
+        new_events.repartitionByRange(*EVENT_COLUMNS)
+        .withColumn("batch_id", F.lit(batch_id))
         .write.mode("overwrite")
         .option("partitionOverwriteMode", "dynamic")
         .partitionBy("year", "batch_id")

@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from sitecast.operators import events as ev
 from sitecast.operators import panel as pn
+from sitecast.sources.tables import table_path
 from sitecast.streaming import incremental as inc
 from sitecast.streaming import jobs
 
@@ -121,3 +122,27 @@ def test_quarantine_accepts_headers_as_written(spark, scratch):
     raw = _log(spark).withColumnRenamed("g_date", " G Date ")
     inc.quarantine(raw, f"{scratch}/q", 0)
     assert spark.read.parquet(f"{scratch}/q").count() == 2
+
+
+def test_few_stored_events_share_the_dates_of_a_small_batch(spark, smoke_dir, scratch):
+    spark.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "false")  # so that a small store has several files
+    try:
+        raw = spark.read.parquet(table_path(smoke_dir, "incident_events"))
+        inc.apply_batch(spark, raw, 0, scratch)
+    finally:
+        spark.conf.unset("spark.sql.adaptive.coalescePartitions.enabled")
+    day = "2024-03-05"
+    stored = spark.read.parquet(scratch).withColumn("file", F.input_file_name())
+    files = stored.groupBy("file").agg(F.min("g_date").alias("first"), F.max("g_date").alias("last"), F.count("*").alias("n"))
+    total = stored.count()
+    assert files.filter(f"DATE '{day}' BETWEEN first AND last").agg(F.sum("n")).first()[0] < total / 6
+    again = inc.distinct_clean(raw.filter("g_date = '2024/03/05'"))
+    new = again.limit(1).withColumn("injury_type_name", F.lit("made up for this test"))
+    left = inc.unseen_events(spark, again.unionByName(new), scratch, 1)
+    assert again.count() > 0 and [r.injury_type_name for r in left.collect()] == ["made up for this test"]
+
+
+def test_spans_hold_all_dates():
+    days = [dt.date(2024, 1, 1), dt.date(2020, 5, 5), dt.date(2024, 1, 20), dt.date(2024, 3, 1)]
+    assert inc.date_spans(days) == [(days[1], days[1]), (days[0], days[2]), (days[3], days[3])]
+    assert inc.date_spans([]) == []

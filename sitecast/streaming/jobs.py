@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from sitecast.plans.cleaning import CLEAN_EVENTS_SQL
-from sitecast.sources.tables import read_table, work_dir
+from sitecast.sources.tables import read_table, stream_path, work_dir
 from sitecast.streaming import incremental as inc
 
 UPSERT_CUTOFF = "2025-01-01 00:00:00"
@@ -93,10 +93,9 @@ def _run_stream(spark: SparkSession, tables_dir: str, keep_counts: bool) -> str:
     out = work_dir(spark, "stream")
     query = start_clean_events_stream(
         spark,
-        tables_dir,
+        stream_path(tables_dir, "incident_events"),
         out,
         f"{out}/_progress",
-        file_glob="incident_events.parquet",
         keep_counts=keep_counts,
     )
     query.awaitTermination()

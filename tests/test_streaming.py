@@ -79,6 +79,12 @@ def test_clean_events_of_a_log_in_several_files(spark, scratch):
     _same(jobs.stream_clean_events(spark, scratch), ev.prepare_events(raw))
 
 
+def test_counts_of_a_log_in_several_files(spark, scratch):
+    raw = _log(spark)
+    raw.repartition(3).write.parquet(table_path(scratch, "incident_events"))
+    _same(jobs.stream_location_year_counts(spark, scratch), pn.location_year_counts(ev.prepare_events(raw)))
+
+
 def test_rerun_of_a_batch_does_not_double_count(spark, scratch):
     raw = _log(spark)
     events, counts = f"{scratch}/events", f"{scratch}/counts"

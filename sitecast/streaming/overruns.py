@@ -20,7 +20,7 @@ from sitecast.config import DATE_COL, EVENT_COLUMNS, LOCATION_COL, Params
 from sitecast.operators import events as ev
 from sitecast.plans.cleaning import KEPT_DELIVERIES_SQL
 from sitecast.plans.evaluation import PUBLISHED_COUNTS_SQL, published_counts
-from sitecast.sources.tables import materialize, work_dir
+from sitecast.sources.tables import materialize, stream_path, work_dir
 from sitecast.streaming import incremental as inc
 from sitecast.streaming.jobs import start_batches
 
@@ -132,5 +132,6 @@ def forecast_overruns(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Watch the incident log as a stream until everything present has arrived; one alert per exceeded published forecast."""
     out = work_dir(spark, "overruns")
     forecasts = published_counts(spark, tables_dir).select("run_id", LOCATION_COL, "target_year", "predicted")
-    start_overrun_alerts(spark, tables_dir, forecasts, out, f"{out}/_progress", "incident_events.parquet").awaitTermination()
+    log = stream_path(tables_dir, "incident_events")
+    start_overrun_alerts(spark, log, forecasts, out, f"{out}/_progress").awaitTermination()
     return read_alerts(spark, out)

@@ -7,6 +7,7 @@ import pytest
 from pyspark.sql import DataFrameWriter
 from pyspark.sql import functions as F
 
+from sitecast.sources.tables import read_table, table_path
 from sitecast.streaming import overruns
 from tests.oracle import assert_same_rows
 from tests.test_streaming import SCHEMA, _land, _same
@@ -19,6 +20,12 @@ def test_equals_the_statement(spark, smoke_dir):
     assert alerts.count() > 20
 
 
+def test_a_log_in_several_files_raises_the_same_alerts(spark, smoke_dir, scratch):
+    for name in ("incident_events", "issued_forecasts", "model_runs"):
+        read_table(spark, smoke_dir, name).repartition(3).write.parquet(table_path(scratch, name))
+    _same(overruns.forecast_overruns(spark, scratch), overruns.forecast_overruns(spark, smoke_dir))
+
+
 def _arrivals(spark):
     """Made-up log: one busy site with many arrivals in the same hour and minute, late rows and repeats."""
     rng, start = random.Random(1), dt.datetime(2024, 5, 1)

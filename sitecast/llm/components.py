@@ -21,6 +21,9 @@ def connected_components(links: DataFrame, left: str, right: str) -> DataFrame:
     neighbours over to its smallest neighbour, then its smaller ones. The number of
     passes grows with the logarithm of the longest chain. A node with very many links
     is pre-aggregated per task, and its join partition can be split at run time.
+
+    Tables of ids shrink to little on disk but not in memory, so their joins ask for a merge: by its
+    size on disk Spark would gather such a table on the driver to send it around.
     """
     ends = links.select(F.least(left, right).alias("low"), F.greatest(left, right).alias("high"))
     stars = stored(ends.filter("low < high").distinct(), "links")
@@ -31,12 +34,12 @@ def connected_components(links: DataFrame, left: str, right: str) -> DataFrame:
         )
         smallest = both.groupBy("node").agg(F.min("other").alias("best"))
         outward = (
-            both.join(smallest, "node")
+            both.join(smallest.hint("merge"), "node")
             .filter("other > node")
             .select(F.least("best", "node").alias("low"), F.col("other").alias("high"))
         )
         lowest = outward.groupBy("high").agg(F.min("low").alias("best"))
-        inward = outward.join(lowest, "high").select(
+        inward = outward.join(lowest.hint("merge"), "high").select(
             F.explode(
                 F.array(
                     F.struct(F.col("best").alias("low"), F.col("high").alias("high")),

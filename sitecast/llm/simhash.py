@@ -69,6 +69,9 @@ def near_links(prints: DataFrame) -> DataFrame:
     fingerprints (large groups of near copies) the pairs are not written out: its
     fingerprints are dealt into blocks, a task compares two blocks at a time, and only
     as many links leave it as connect what it found.
+
+    All joins are merges: these tables are many times larger in memory than on disk, by which
+    Spark would judge whether to gather one on the driver and send it around.
     """
     position = F.explode(F.sequence(F.lit(0), F.lit(2 * SEGMENT_BITS - 1)))
     half = F.expr(f"shiftrightunsigned(print, CASE WHEN at >= {SEGMENT_BITS} THEN {SEGMENT_BITS} ELSE 0 END)")
@@ -80,12 +83,12 @@ def near_links(prints: DataFrame) -> DataFrame:
         variant.bitwiseOR(F.expr(f"shiftleft(CAST(at AS BIGINT), {SEGMENT_BITS})")).alias("key"), "print", "id"
     )
     fill = entries.groupBy("key").agg(F.count("*").alias("n")).filter("n > 1")
-    shared = stored(entries.join(fill, "key"), "simhash-index")
+    shared = stored(entries.join(fill.hint("merge"), "key"), "simhash-index")
 
     few = shared.filter(F.col("n") <= PAIRWISE_LIMIT)
     pairs = (
         few.select("key", F.col("print").alias("p1"), F.col("id").alias("left"))
-        .join(few.select("key", F.col("print").alias("p2"), F.col("id").alias("right")), "key")
+        .join(few.select("key", F.col("print").alias("p2"), F.col("id").alias("right")).hint("merge"), "key")
         .filter("left < right AND bit_count(p1 ^ p2) <= 2")
         .select("left", "right")
     )
@@ -127,10 +130,10 @@ def near_duplicates(
     )
     distinct = prints.groupBy("print").agg(F.min("doc_id").alias("id"))
     groups = connected_components(near_links(distinct.filter("id IS NOT NULL")), "left", "right")
-    named = distinct.join(groups, distinct["id"] == groups["node"], "left").select(
+    named = distinct.join(groups.hint("merge"), distinct["id"] == groups["node"], "left").select(
         "print", F.coalesce("component", "id").alias("component_id")
     )
-    return prints.join(named, "print").select(
+    return prints.join(named.hint("merge"), "print").select(
         "doc_id", F.lower(F.lpad(F.hex("print"), 16, "0")).alias("fingerprint"), "component_id"
     )
 

@@ -5,7 +5,8 @@ import random
 import numpy as np
 import xxhash
 
-from sitecast.llm import embeddings, simhash
+from sitecast.llm import components, embeddings, simhash
+from sitecast.llm.storage import stored
 
 
 def _slow_print(text):
@@ -112,3 +113,19 @@ def test_index_holds_its_recall_for_vectors_it_has_not_seen():
     theirs = 0.93 * mine + (1 - 0.93**2) ** 0.5 * noise / np.linalg.norm(noise, axis=1)[:, None]
     a, b = index.nearest_cells(mine, index.visits), index.nearest_cells(theirs, index.visits)
     assert ((a == b[:, :1]).any(axis=1) | (b == a[:, :1]).any(axis=1)).mean() >= 0.95
+
+
+def test_tables_of_ids_are_not_gathered_on_the_driver(spark, monkeypatch):
+    plans = []
+
+    def watched(df, name):
+        plans.append(df._jdf.queryExecution().executedPlan().toString())
+        return stored(df, name)
+
+    monkeypatch.setattr(simhash, "stored", watched)
+    monkeypatch.setattr(components, "stored", watched)
+    docs = spark.createDataFrame([(i, f"made up text {i // 3}") for i in range(60)], "doc_id long, text string")
+    watched(simhash.near_duplicates(docs), "result")
+    components.connected_components(spark.range(5).selectExpr("id AS a", "id + 1 AS b"), "a", "b")
+    assert sum("SortMergeJoin" in plan for plan in plans) >= 4
+    assert not any("Broadcast" in plan for plan in plans)

@@ -55,10 +55,8 @@ FEATURES = {
 
 @dataclass(frozen=True)
 class BoostingParams:
-    """max_candidates bounds the training sample; recall is the share of held-out confirmed numbers, their
-    telling marks removed, that must reach the score threshold."""
+    """recall is the share of held-out confirmed numbers, their telling marks removed, that must reach the score threshold."""
 
-    max_candidates: int = 20000
     trees: int = 10
     depth: int = 3
     recall: float = 0.95
@@ -150,15 +148,14 @@ def fit_selector(candidates: DataFrame, params: BoostingParams) -> tuple[Pipelin
     candidates: numbers with their context and `strict` (1 where a strict format confirms the number).
     Confirmed phone numbers are also learnt from without their international prefix. Numbers that no
     format confirms may be personal all the same, so the threshold comes from confirmed ones alone:
-    the wanted share of those held out must reach it.
+    the wanted share of those held out must reach it. All candidates take part, a fifth of them held out.
     None when there are too few confirmed or unconfirmed ones to learn from.
     """
-    sample = candidates.withColumn("h", F.xxhash64("value", "before", F.lit(params.seed)))
-    sample = sample.orderBy("h").limit(params.max_candidates).withColumn("label", F.col("strict").cast("double"))
+    examples = candidates.withColumn("h", F.xxhash64("value", "before", F.lit(params.seed))).withColumn("label", F.col("strict").cast("double"))
     local = F.regexp_replace("value", PREFIX, "")
     forms = F.when(F.col("strict") == 1, F.array_distinct(F.array(F.col("value"), local))).otherwise(F.array("value"))
-    sample = stored(_featured(sample.withColumn("value", F.explode(forms))), "pii-sample")
-    counts = {r["label"]: r["count"] for r in sample.groupBy("label").count().collect()}
+    examples = stored(_featured(examples.withColumn("value", F.explode(forms))), "pii-examples")
+    counts = {r["label"]: r["count"] for r in examples.groupBy("label").count().collect()}
     if min(counts.get(0.0, 0), counts.get(1.0, 0)) < params.least_examples:
         return None
     pipeline = Pipeline(
@@ -168,8 +165,8 @@ def fit_selector(candidates: DataFrame, params: BoostingParams) -> tuple[Pipelin
         ]
     )
     held_out = F.pmod("h", F.lit(5)) == 0
-    model = pipeline.fit(sample.filter(~held_out))
-    scores = model.transform(sample.filter(held_out & (F.col("label") == 1))).select(vector_to_array("probability")[1].alias("score"))
+    model = pipeline.fit(examples.filter(~held_out))
+    scores = model.transform(examples.filter(held_out & (F.col("label") == 1))).select(vector_to_array("probability")[1].alias("score"))
     threshold = scores.agg(F.percentile_approx("score", 1 - params.recall, 10000)).first()[0]
     return None if threshold is None else (model, threshold)
 
@@ -224,14 +221,17 @@ def _scan(rows: DataFrame, params: BoostingParams, keep: tuple[str, ...] = ()) -
     # A selected part stands for the smaller ones inside it.
     larger = Window.partitionBy("row").orderBy("start", F.desc("end")).rowsBetween(Window.unboundedPreceding, -1)
     reach = F.coalesce(F.max(F.when(F.col("part"), F.col("end"))).over(larger), F.lit(0))
-    chosen = (
+    chosen = stored(
         selected.select("row", "start", "end", "value", "certain", reach.alias("reach"))
         .filter("certain OR reach < end")
         .groupBy("row")
-        .agg(F.sort_array(F.collect_set(F.struct("start", "end", "value"))).alias("extra"))
+        .agg(F.sort_array(F.collect_set(F.struct("start", "end", "value"))).alias("extra")),
+        "pii-selected",
     )
     extra = F.coalesce(tagged(F.col("extra"), "number", KINDS.index("number")), F.array().cast(found.schema["strict"].dataType))
-    return found.join(chosen, "row", "left").select("row", "doc_id", *keep, F.concat("strict", extra).alias("spans"))
+    # Texts may be carried along: only those with digit groups are joined, and where few numbers were selected none is moved.
+    joined = found.filter(F.size("numbers") > 0).join(chosen, "row", "left").select("row", "doc_id", *keep, F.concat("strict", extra).alias("spans"))
+    return joined.unionByName(found.filter(F.size("numbers") == 0).select("row", "doc_id", *keep, F.col("strict").alias("spans")))
 
 
 def personal_data_report(docs: DataFrame) -> DataFrame:

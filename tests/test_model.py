@@ -100,3 +100,9 @@ def test_fits_are_repeatable(spark, planted):
         "location_name", F.col(md.RAW_COL).alias("b")
     )
     assert first.join(second, "location_name").filter("a <> b").count() == 0
+
+
+def test_large_training_tables_get_more_partitions(spark):
+    rows = spark.range(1_100_000).selectExpr("CAST(id AS STRING) AS location_name", "2020 AS year")
+    assert md.stable_order(rows).rdd.getNumPartitions() == 5
+    assert md.stable_order(rows.limit(10)).rdd.getNumPartitions() == 4

@@ -144,11 +144,12 @@ def keep_one_per_group(
     """Documents without their near duplicates: of each group the smallest id stays.
 
     All columns are kept. Rows repeating the surviving id are reduced to one; rows
-    without an id cannot be told apart and stay.
+    without an id cannot be told apart and stay. The ids to drop are joined by a merge,
+    as the tables of ids before them.
     """
     groups = stored(near_duplicates(docs, id_col, text_col, shingle_words), "simhash-groups")
     dropped = groups.filter("doc_id <> component_id").select(F.col("doc_id").alias(id_col)).distinct()
-    rest = docs.join(dropped, id_col, "left_anti").select(docs.columns)
+    rest = docs.join(dropped.hint("merge"), id_col, "left_anti").select(docs.columns)
     repeats = groups.groupBy("doc_id").agg(F.count("*").alias("n")).filter("n > 1 AND doc_id IS NOT NULL")
     if repeats.isEmpty():
         return rest

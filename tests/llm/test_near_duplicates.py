@@ -129,3 +129,11 @@ def test_tables_of_ids_are_not_gathered_on_the_driver(spark, monkeypatch):
     components.connected_components(spark.range(5).selectExpr("id AS a", "id + 1 AS b"), "a", "b")
     assert sum("SortMergeJoin" in plan for plan in plans) >= 4
     assert not any("Broadcast" in plan for plan in plans)
+
+
+def test_ids_to_drop_are_not_gathered_on_the_driver(spark):
+    docs = spark.createDataFrame([(i, f"made up text {i // 3}") for i in range(60)], "doc_id long, text string")
+    kept = simhash.keep_one_per_group(docs)
+    plan = kept._jdf.queryExecution().executedPlan().toString()
+    assert "SortMergeJoin" in plan and "Broadcast" not in plan
+    assert sorted(r["text"] for r in kept.collect()) == sorted(f"made up text {i}" for i in range(20))

@@ -3,6 +3,7 @@
 from itertools import combinations
 
 import numpy as np
+import pandas as pd
 import pytest
 
 from sitecast.config import Params
@@ -65,3 +66,14 @@ def test_groups_equal_a_search_by_least_squares(spark):
 def test_known_leaks_are_named(spark, smoke_dir):
     found = {r.features for r in audit.joint_leakage_audit(spark, smoke_dir, SMALL).collect()}
     assert "incident_count_lag1 + incident_trend" in found and "q1_count + q2_count + q3_count + q4_count" in found
+
+
+def test_distance_places_each_value_in_one_set_of_ranges(spark):
+    both = [np.random.default_rng(seed).normal(seed / 20, 1, 40_000) for seed in (1, 2)]
+    old, new = [spark.createDataFrame(pd.DataFrame({"a": values})).repartition(7) for values in both]
+    found = au.distribution_distance(old, new, ["a"])
+    at = np.concatenate(both)
+    shares = [np.searchsorted(np.sort(values), at, side="right") / len(values) for values in both]
+    assert found.first()["distance"] == pytest.approx(np.abs(shares[0] - shares[1]).max(), abs=1e-12)
+    # The ranges are approximate quantiles: found twice, they could differ.
+    assert found._jdf.queryExecution().optimizedPlan().toString().count("percentile_approx(") == 1

@@ -20,7 +20,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 SPACE = "\u2581"  # stands for a space in pieces
-CHUNK_CHARS = 1_000_000  # characters worked on at a time, at least one text
+CHUNK_CHARS = 100_000  # characters worked on at a time, at least one text
 NOISE_SPAN = 41.0  # no two Gumbel draws made from 53 random bits are further apart
 
 
@@ -409,8 +409,8 @@ def encode_samples(
     (decoding the tokens gives the text back). The draw depends on doc_id and `seed` alone, so
     repeated rows get equal samples; a null id counts as one id. A text with fewer than k
     segmentations has them all. Null and empty texts have one: the piece for the space that
-    precedes every text. Other columns are ignored. A task holds the lattice of about a million
-    characters, or of one text if that is longer.
+    precedes every text. Other columns are ignored. A task holds the lattice of about a hundred
+    thousand characters, or of one text if that is longer.
     """
     file = model_file or os.path.join(os.environ["TOKENIZER_DIR"], "piece_bpe_32k.model")
     shared = docs.sparkSession.sparkContext.broadcast(load_vocabulary(file, smoothing))

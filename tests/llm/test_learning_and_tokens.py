@@ -2,6 +2,7 @@
 
 import os
 import random
+import tracemalloc
 from collections import Counter
 
 import numpy as np
@@ -110,6 +111,18 @@ def test_every_text_decodes_exactly(spark):
     assert segmentation.encode_samples(docs.limit(0)).count() == 0
 
 
+def test_sampling_a_chunk_takes_little_memory():
+    rng, v = random.Random(3), _vocabulary()
+    word = lambda: "".join(rng.choices("etaoinshrdlu", k=6))
+    texts = [" ".join(word() for _ in range(140)) for _ in range(segmentation.CHUNK_CHARS // 979 + 1)]
+    tracemalloc.start()
+    try:
+        segmentation.sample_segmentations(texts, np.arange(len(texts), dtype=np.uint64), 2, v)
+        assert tracemalloc.get_traced_memory()[1] < 150e6
+    finally:
+        tracemalloc.stop()
+
+
 def test_words_are_not_cut_between_blocks(monkeypatch):
     text = " ".join(f"word{i}" for i in range(400))
     params = quality_model.TrainingParams()

@@ -106,3 +106,14 @@ def test_large_training_tables_get_more_partitions(spark):
     rows = spark.range(1_100_000).selectExpr("CAST(id AS STRING) AS location_name", "2020 AS year")
     assert md.stable_order(rows).rdd.getNumPartitions() == 5
     assert md.stable_order(rows.limit(10)).rdd.getNumPartitions() == 4
+
+
+def test_boosting_spreads_large_training_tables_further(spark, monkeypatch):
+    class Recorder:
+        def fit(self, data):
+            return data.rdd.getNumPartitions()
+
+    monkeypatch.setattr(md, "gbt_pipeline", lambda cols, params: Recorder())
+    rows = spark.range(600_000).selectExpr("CAST(id AS STRING) AS location_name", "2020 AS year", "1D AS x", "0D AS label")
+    assert md.fit_gbt(rows, ["x"]) == 10
+    assert md.fit_gbt(rows.limit(10), ["x"]) == 4

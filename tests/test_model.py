@@ -123,5 +123,5 @@ def test_forests_spread_large_training_tables_further(spark):
     rows = spark.range(640_000).selectExpr("CAST(id AS STRING) AS location_name", "2020 AS year", "1D AS x", "0 AS incident_count")
     dealt = lambda df: sel._assembled(df, ["x"], "incident_count", Params()).rdd.getNumPartitions()
     assert dealt(rows) == 8
-    assert dealt(rows.limit(10)) == dealt(rows.limit(0)) == 4
-    assert sel.forest_rows_each(10**9) == md.ROWS_PER_PARTITION
+    assert dealt(rows.limit(10)) == 4
+    assert sel.forest_rows_each(0) == 1 and sel.forest_rows_each(10**9) == md.ROWS_PER_PARTITION
